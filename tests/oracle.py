@@ -43,13 +43,21 @@ def _key(row):
     return tuple((v is None, str(_norm(v))) for v in row)
 
 
-def assert_rows_match(spark_rows, oracle_rows, ordered: bool = False) -> None:
+def assert_rows_match(spark_rows, oracle_rows, ordered: bool = False, order_cols=None) -> None:
+    """Same rows as multisets; with ``ordered``, also the same sequence of sort keys.
+
+    ``order_cols`` lists the positions of the sort keys (default: every column),
+    so rows that tie on the keys may come in either order.
+    """
     got = [tuple(r) for r in spark_rows]
     want = list(oracle_rows)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    if not ordered:
-        got = sorted(got, key=_key)
-        want = sorted(want, key=_key)
+    if ordered:
+        cols = order_cols if order_cols is not None else range(len(got[0]) if got else 0)
+        for i, (g, w) in enumerate(zip(got, want)):
+            assert all(_same(g[c], w[c]) for c in cols), ("order", i, g, w)
+    got = sorted(got, key=_key)
+    want = sorted(want, key=_key)
     for i, (g, w) in enumerate(zip(got, want)):
         assert len(g) == len(w), (i, g, w)
         assert all(_same(x, y) for x, y in zip(g, w)), (i, g, w)
