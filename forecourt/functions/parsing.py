@@ -64,7 +64,7 @@ def parse_ymd_date(c: Column | str) -> Column:
     padded = F.concat_ws(
         "-", parts.getItem(0), F.lpad(parts.getItem(1), 2, "0"), F.lpad(parts.getItem(2), 2, "0")
     )
-    return F.when(F.regexp_like(s, F.lit(YMD_TEXT)), F.try_to_date(padded, F.lit("yyyy-MM-dd")))
+    return F.when(F.regexp_like(s, F.lit(YMD_TEXT)), F.try_to_date(padded, "yyyy-MM-dd"))
 
 
 def format_day_first(d: Column | str) -> Column:
