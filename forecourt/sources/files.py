@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.tables import SCHEMAS, table_path
@@ -11,6 +12,11 @@ DEALER_TABLES = ["car_makes", "car_models", "salespeople", "buyers", "car_sales"
                  "listing_requests", "sale_requests", "login_attempts", "search_requests"]
 
 
+# Stands for a quoted empty field while reading, so that it is not taken for a
+# missing value (a private-use character that typed text does not hold).
+_QUOTED_EMPTY = "\ue000"
+
+
 class SchemaMismatch(ValueError):
     """A source file lacks a declared column or holds it under another type."""
 
@@ -64,16 +70,24 @@ def load_dealer_tables(spark: SparkSession, folder: str, target: str,
 def read_car_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Comma-separated car rows with a header and day-first ``d/M/yyyy`` sale dates.
 
-    Read with the declared car schema (no inference); empty fields are NULL;
+    Read with the declared car schema (no inference); an empty field is NULL
+    while a quoted empty field (``""``) is empty text;
     a header that names other columns, or a malformed line, fails the read.
     """
-    return (spark.read.schema(SCHEMAS["car_sales"])
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("dateFormat", "d/M/yyyy")
-            .option("mode", "FAILFAST")
-            .option("multiLine", True)
-            .csv(path))
+    raw = (spark.read.schema(SCHEMAS["car_sales"])
+           .option("header", True)
+           .option("enforceSchema", False)
+           .option("dateFormat", "d/M/yyyy")
+           .option("mode", "FAILFAST")
+           .option("multiLine", True)
+           .option("emptyValue", _QUOTED_EMPTY)
+           .option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in SCHEMAS["car_sales"].fields])
 
 
 def write_car_sales_csv(cars: DataFrame, path: str) -> None:
@@ -82,6 +96,8 @@ def write_car_sales_csv(cars: DataFrame, path: str) -> None:
      .write.mode("overwrite")
      .option("header", True)
      .option("dateFormat", "d/M/yyyy")
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
