@@ -16,3 +16,12 @@ def case_insensitive_lookup(dim: DataFrame, name_col: str, key_col: str,
     return (dim.filter(F.col(name_col).isNotNull() & F.col(key_col).isNotNull())
             .groupBy(F.lower(F.col(name_col)).alias(folded))
             .agg(F.min(key_col).alias(resolved)))
+
+
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """One row per request: rows sharing a ``request_id`` are exact copies of one form.
+
+    ``distinct`` runs as a hash aggregation with map-side combining, so a form
+    repeated many times collapses before the shuffle.
+    """
+    return requests.distinct()

@@ -118,9 +118,11 @@ def _price_features(df: DataFrame) -> DataFrame:
 def price_estimate(cars: DataFrame) -> DataFrame:
     """An estimated price for every unsold car id, learned from sold cars."""
     model = fit_price_model(price_training_rows(cars))
-    unsold = cars.filter(~F.col("is_sold")).dropDuplicates(["car_sale_id"])
+    unsold = cars.filter(~F.col("is_sold")).distinct()
     scored = model.transform(_price_features(unsold))
-    return scored.select("car_sale_id", F.exp("prediction").alias("estimated_price"))
+    # An id held by several different rows gets one estimate (the largest).
+    return (scored.groupBy("car_sale_id")
+            .agg(F.max(F.exp("prediction")).alias("estimated_price")))
 
 
 # ---------------------------------------------------------------------------

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.lookup import distinct_requests
 from forecourt.tables import read_table
 
 
@@ -25,7 +26,7 @@ def _credential_index(salespeople: DataFrame) -> DataFrame:
 def match_credentials(attempts: DataFrame, salespeople: DataFrame) -> DataFrame:
     """``request_id, matched, username, first_name, last_name`` per distinct attempt."""
     idx = _credential_index(salespeople)
-    a = attempts.dropDuplicates(["request_id"])
+    a = distinct_requests(attempts)
     cond = (F.lower(a["login"]) == idx["_login_key"]) & (a["password"] == idx["_pw"])
     return (a.join(idx, cond, "left")
             .select("request_id", F.col("_who").isNotNull().alias("matched"),
@@ -37,7 +38,7 @@ def match_credentials(attempts: DataFrame, salespeople: DataFrame) -> DataFrame:
 def login_outcomes(attempts: DataFrame, salespeople: DataFrame) -> DataFrame:
     """Distinct attempts with their time, lower-cased login and ``matched`` flag."""
     idx = _credential_index(salespeople).select("_login_key", "_pw", F.lit(True).alias("_hit"))
-    a = attempts.dropDuplicates(["request_id"])
+    a = distinct_requests(attempts)
     cond = (F.lower(a["login"]) == idx["_login_key"]) & (a["password"] == idx["_pw"])
     return (a.join(idx, cond, "left")
             .select("request_id", "attempted_at", F.lower("login").alias("login"),
