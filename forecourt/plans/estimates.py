@@ -7,7 +7,7 @@ quantiles, and partial (map-side) counts for the model shares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.tables import read_table
@@ -45,10 +45,9 @@ def approx_hot_models(cars: DataFrame, share: float = 0.01) -> DataFrame:
     exact, which the share rule allows.
     """
     counts = cars.groupBy("model_code").agg(F.count(F.lit(1)).alias("count_estimate"))
-    total = F.sum("count_estimate").over(Window.partitionBy())
-    return (counts.withColumn("_n", total)
-            .filter(F.col("model_code").isNotNull()
-                    & (F.col("count_estimate") >= F.lit(share) * F.col("_n")))
+    total = counts.agg(F.sum("count_estimate")).scalar()
+    return (counts.filter(F.col("model_code").isNotNull()
+                          & (F.col("count_estimate") >= F.lit(share) * total))
             .select("model_code", F.col("count_estimate").cast("bigint")))
 
 
