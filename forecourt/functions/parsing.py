@@ -58,13 +58,19 @@ def parse_long(c: Column | str) -> Column:
 
 
 def parse_ymd_date(c: Column | str) -> Column:
-    """Dash-separated year-month-day text (unpadded month and day allowed) as a real date."""
+    """Dash-separated year-month-day text (unpadded month and day allowed) as a real date.
+
+    The year has four digits and is at least 1; month and day have one or two
+    digits and must name a real calendar day.
+    """
     s = _col(c)
     parts = F.split(s, "-")
     padded = F.concat_ws(
         "-", parts.getItem(0), F.lpad(parts.getItem(1), 2, "0"), F.lpad(parts.getItem(2), 2, "0")
     )
-    return F.when(F.regexp_like(s, F.lit(YMD_TEXT)), F.try_to_date(padded, "yyyy-MM-dd"))
+    # Year 0000 is not a calendar year (the calendar starts at year 1).
+    valid = F.regexp_like(s, F.lit(YMD_TEXT)) & (parts.getItem(0) != F.lit("0000"))
+    return F.when(valid, F.try_to_date(padded, "yyyy-MM-dd"))
 
 
 def format_day_first(d: Column | str) -> Column:
