@@ -61,6 +61,8 @@ JOBS = {
     "sample_cars_for_audit": estimates.sample_cars_for_audit_job,
     "price_estimate": estimates.price_estimate_job,
     "buyer_identity_clusters": identity.buyer_identity_clusters_job,
+    "cluster_purchases": identity.cluster_purchases_job,
+    "overpriced_stock": estimates.overpriced_stock_job,
     "load_dealer_tables": files.load_dealer_tables_job,
     "nightly_dealer_batch": batch.nightly_dealer_batch_job,
     "stream_listing_requests": streams.stream_listing_requests_job,

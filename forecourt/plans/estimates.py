@@ -145,3 +145,27 @@ def sample_cars_for_audit_job(spark: SparkSession, folder: str, fraction: float
 
 def price_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_estimate(read_table(spark, folder, "car_sales"))
+
+
+def overpriced_stock(cars: DataFrame, models: DataFrame, q: float = 0.9,
+                     accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Unsold cars asking more than their model's ``q`` quantile of sold prices.
+
+    The quantile comes from a per-model Greenwald-Khanna sketch over distinct
+    sold cars with a price, so a model holding a large share of the table
+    keeps bounded state.  Models without priced sales flag nothing.
+    ``car_sale_id, model_code, model_name, price, sold_quantile, sold_cars``.
+    """
+    sold = cars.filter(F.col("is_sold") & F.col("price").isNotNull()).distinct()
+    ref = (sold.groupBy("model_code")
+           .agg(F.percentile_approx("price", q, accuracy).cast("double").alias("sold_quantile"),
+                F.count(F.lit(1)).alias("sold_cars")))
+    stock = cars.filter(~F.col("is_sold") & F.col("price").isNotNull()).distinct()
+    return (stock.join(ref, "model_code")
+            .filter(F.col("price").cast("double") > F.col("sold_quantile"))
+            .join(models.select("model_code", "model_name"), "model_code", "left")
+            .select("car_sale_id", "model_code", "model_name", "price", "sold_quantile", "sold_cars"))
+
+
+def overpriced_stock_job(spark: SparkSession, folder: str) -> DataFrame:
+    return overpriced_stock(read_table(spark, folder, "car_sales"), read_table(spark, folder, "car_models"))

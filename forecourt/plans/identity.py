@@ -65,3 +65,31 @@ def buyer_identity_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     from forecourt.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     return buyer_identity_clusters(read_table(spark, folder, "buyers"))
+
+
+def cluster_purchases(buyers: DataFrame, cars: DataFrame) -> DataFrame:
+    """Purchases per likely customer: buyer records of one identity cluster counted together.
+
+    ``cluster_id, buyer_ids, cars_bought, total_spent, last_purchase_at`` for every
+    cluster; a sold car counts for the cluster of its exact ``buyer_id``.  Sales
+    are aggregated per buyer id before they meet the (much smaller) cluster
+    table, so a fleet buyer with many cars is combined map-side.
+    """
+    clusters = buyer_identity_clusters(buyers)
+    per_buyer = (cars.filter(F.col("is_sold") & F.col("buyer_id").isNotNull()).distinct()
+                 .groupBy(F.col("buyer_id").alias("customer_id"))
+                 .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("spent"),
+                      F.max("sale_date").alias("last_date")))
+    return (clusters.join(per_buyer, "customer_id", "left")
+            .groupBy("cluster_id")
+            .agg(F.count(F.lit(1)).alias("buyer_ids"),
+                 F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("cars_bought"),
+                 F.coalesce(F.sum("spent").cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)"))
+                 .alias("total_spent"),
+                 F.max("last_date").alias("last_purchase_at")))
+
+
+def cluster_purchases_job(spark: SparkSession, folder: str) -> DataFrame:
+    from forecourt.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    return cluster_purchases(read_table(spark, folder, "buyers"), read_table(spark, folder, "car_sales"))

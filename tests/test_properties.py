@@ -222,3 +222,39 @@ def test_nightly_batch_rerun_and_monotone(spark, odd_dir):
         read_table(spark, odd_dir, "car_sales"), read_table(spark, odd_dir, "car_models"),
         read_table(spark, odd_dir, "car_makes")).collect()}
     assert all(r.sold_units >= before[(r.make, r.model)] for r in first)
+
+
+def test_cluster_purchases_equal_brute_force(spark, odd_dir):
+    buyers = read_table(spark, odd_dir, "buyers")
+    cars = read_table(spark, odd_dir, "car_sales")
+    clusters = _union_find_clusters([(r.customer_id, r.mobile) for r in buyers.collect()
+                                     if r.customer_id is not None])
+    want = {}
+    for cid, (cl, _) in clusters.items():
+        want.setdefault(cl, [0, 0, Decimal(0), None])[0] += 1
+    for r in {tuple(r) for r in cars.collect()}:
+        car = dict(zip(cars.columns, r))
+        if car["is_sold"] and car["buyer_id"] in clusters:
+            w = want[clusters[car["buyer_id"]][0]]
+            w[1] += 1
+            w[2] += car["price"] or 0
+            if car["sale_date"] is not None and (w[3] is None or car["sale_date"] > w[3]):
+                w[3] = car["sale_date"]
+    got = {r.cluster_id: [r.buyer_ids, r.cars_bought, r.total_spent, r.last_purchase_at]
+           for r in identity.cluster_purchases(buyers, cars).collect()}
+    assert got == want
+
+
+def test_overpriced_stock_rule(spark, odd_dir):
+    cars = read_table(spark, odd_dir, "car_sales")
+    models = read_table(spark, odd_dir, "car_models")
+    got = estimates.overpriced_stock(cars, models).collect()
+    assert got
+    sold = {}
+    for r in cars.filter("is_sold and price is not null").distinct().select("model_code", "price").collect():
+        sold.setdefault(r.model_code, []).append(float(r.price))
+    for r in got:
+        ps = sorted(sold[r.model_code])
+        assert float(r.price) > r.sold_quantile and r.sold_cars == len(ps)
+        positions = [i + 1 for i, p in enumerate(ps) if p == r.sold_quantile]
+        assert min(abs(p - math.ceil(0.9 * len(ps))) for p in positions) <= max(1, 0.01 * len(ps))
