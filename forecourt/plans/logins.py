@@ -35,10 +35,14 @@ def match_credentials(attempts: DataFrame, salespeople: DataFrame) -> DataFrame:
                     F.col("_who.last_name").alias("last_name")))
 
 
-def login_outcomes(attempts: DataFrame, salespeople: DataFrame) -> DataFrame:
-    """Distinct attempts with their time, lower-cased login and ``matched`` flag."""
+def login_outcomes(attempts: DataFrame, salespeople: DataFrame, streaming: bool = False) -> DataFrame:
+    """Distinct attempts with their time, lower-cased login and ``matched`` flag.
+
+    With ``streaming``, ``attempts`` is a stream already de-duplicated by
+    ``request_id`` and the staff table joins it as a static side.
+    """
     idx = _credential_index(salespeople).select("_login_key", "_pw", F.lit(True).alias("_hit"))
-    a = distinct_requests(attempts)
+    a = attempts if streaming else distinct_requests(attempts)
     cond = (F.lower(a["login"]) == idx["_login_key"]) & (a["password"] == idx["_pw"])
     return (a.join(idx, cond, "left")
             .select("request_id", "attempted_at", F.lower("login").alias("login"),
