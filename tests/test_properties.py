@@ -258,3 +258,17 @@ def test_overpriced_stock_rule(spark, odd_dir):
         assert float(r.price) > r.sold_quantile and r.sold_cars == len(ps)
         positions = [i + 1 for i, p in enumerate(ps) if p == r.sold_quantile]
         assert min(abs(p - math.ceil(0.9 * len(ps))) for p in positions) <= max(1, 0.01 * len(ps))
+
+
+def test_nightly_batch_equals_composed_steps(spark, odd_dir):
+    from forecourt.plans import listings as listing_plans
+    as_of = dt.date(2025, 12, 31)
+    t = {n: read_table(spark, odd_dir, n) for n in
+         ("listing_requests", "sale_requests", "car_sales", "car_makes", "car_models", "buyers",
+          "salespeople")}
+    listed, _ = listing_plans.apply_listings(t["car_sales"], t["listing_requests"], t["car_makes"],
+                                             t["car_models"], as_of)
+    sold, _ = sales.apply_sales(listed, t["sale_requests"], t["buyers"], t["salespeople"], as_of)
+    want = reports.sales_summary(sold, t["car_models"], t["car_makes"]).collect()
+    got = batch.nightly_dealer_batch(spark, odd_dir, tempfile.mkdtemp(prefix="nightly-"), as_of).collect()
+    assert got == want
