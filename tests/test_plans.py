@@ -38,3 +38,28 @@ def test_summary_aggregates_cars_before_join(spark, small_dir):
     assert "HashAggregate" in plan and "Join" in spark_plan
     scans = [line for line in plan.splitlines() if "car_sales.parquet" in line]
     assert scans and all("ReadSchema" in s for s in scans)
+
+
+def _batch_jobs():
+    from forecourt.plans import estimates, listings, sales, sql_functions
+    return [
+        reports.make_summary_job, reports.salesperson_sales_job, reports.buyer_purchases_job,
+        reports.stock_by_year_job, reports.recent_sales_by_model_job, reports.top_models_by_revenue_job,
+        reports.salesperson_rank_monthly_job, reports.repeat_buyers_job, reports.asking_price_profile_job,
+        reports.model_catalog_job, search.search_hit_counts_job, search.summary_drilldown_job,
+        listings.listing_reject_breakdown_job, listings.resolve_catalog_names_job,
+        listings.double_submissions_job, sales.sale_reject_breakdown_job, sales.resale_overwrites_job,
+        sales.arrival_lateness_job, logins.login_daily_outcomes_job,
+        sql_functions.tvf_sales_summary_job, sql_functions.tvf_match_credentials_job,
+        quality.check_primary_keys_job, quality.check_foreign_keys_job, quality.check_case_collisions_job,
+        estimates.approx_distinct_buyers_by_make_job, estimates.approx_price_quantiles_by_model_job,
+        estimates.approx_hot_models_job, estimates.sample_cars_for_audit_job,
+        estimates.overpriced_stock_job,
+    ]
+
+
+@pytest.mark.parametrize("job", _batch_jobs(), ids=lambda j: j.__name__)
+def test_no_cartesian_product_or_python(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
+    assert "CartesianProduct" not in plan
+    assert not any(node in plan for node in PYTHON_NODES)
