@@ -103,8 +103,16 @@ def fit_price_model(train: DataFrame):
         LinearRegression(featuresCol="features", labelCol="_log_price", regParam=1e-3,
                          elasticNetParam=0.0, maxIter=200),
     ]
-    return Pipeline(stages=stages).fit(_price_features(train)
-                                       .withColumn("_log_price", F.log(F.col("price").cast("double"))))
+    from pyspark import StorageLevel
+
+    rows = (_price_features(train).withColumn("_log_price", F.log(F.col("price").cast("double")))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        # The fit makes several passes; persisting spares each of them the de-duplication
+        # shuffle.  Lost blocks are recomputed from lineage.
+        return Pipeline(stages=stages).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def _price_features(df: DataFrame) -> DataFrame:
