@@ -128,3 +128,14 @@ def test_logins(spark, t):
     assert rows == {1: (True, "RKim", "Rae", "Kim"), 2: (False, None, None, None),
                     3: (False, None, None, None), 4: (False, None, None, None),
                     5: (True, "tlo", "Tam", "Lo")}
+
+
+def test_pattern_groups_give_the_same_rows(spark, t, monkeypatch):
+    req = spark.createDataFrame(
+        [(1, "RKim", ""), (2, "tlo", "ARC"), (3, "tlo", " "), (4, "tlo", "b_lt"), (5, "tlo", "birch"),
+         (6, "tlo", "%"), (7, "tlo", "zzz")], "request_id long, username string, term string")
+    args = (t["car_sales"], t["car_makes"], t["car_models"], t["buyers"], t["salespeople"], req, AS_OF)
+    whole = [tuple(r) for r in search.search_with_default(*args).collect()]
+    monkeypatch.setattr(search, "MAX_PATTERNS_PER_PASS", 2)
+    grouped = [tuple(r) for r in search.search_with_default(*args).collect()]
+    assert grouped == whole and len(whole) > 10
