@@ -98,3 +98,37 @@ def test_price_rounding_half_away_from_zero(spark):
         except InvalidOperation:
             want.append(None)
     assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(-5000, 300000), st.booleans()), min_size=1, max_size=60,
+                unique_by=lambda x: x[0]),
+       st.integers(1, 6), st.sampled_from([1, 7, 64, 1 << 16]))
+def test_sequential_ids_match_brute_force(spark, rows, parts, width):
+    from forecourt.operators.ids import assign_sequential_ids
+    df = spark.createDataFrame(rows, "request_id long, ok boolean").repartition(parts)
+    got = {r.request_id: r.n for r in assign_sequential_ids(
+        df, "request_id", 100, "n", where=F.col("ok"), bucket_width=width).collect()}
+    want, nxt = {}, 100
+    for rid, ok in sorted(rows):
+        want[rid] = nxt if ok else None
+        nxt += 1 if ok else 0
+    assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 400000), st.integers(0, 86400 * 3)), min_size=1, max_size=60,
+                unique_by=lambda x: x[0]))
+def test_arrival_lateness_matches_brute_force(spark, rows):
+    from forecourt.plans.sales import arrival_lateness
+    from forecourt.tables import SCHEMAS
+    base = dt.datetime(2025, 1, 1)
+    data = [(rid, base + dt.timedelta(seconds=s), "1", "c", "s", "d") for rid, s in rows]
+    df = spark.createDataFrame(data + data[:3], SCHEMAS["sale_requests"])
+    got = {(r.request_id, r.lateness_seconds) for r in arrival_lateness(df).collect()}
+    want, prior = set(), None
+    for rid, s in sorted(rows):
+        if prior is not None and s < prior:
+            want.add((rid, prior - s))
+        prior = s if prior is None else max(prior, s)
+    assert got == want
