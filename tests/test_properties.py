@@ -272,3 +272,19 @@ def test_nightly_batch_equals_composed_steps(spark, odd_dir):
     want = reports.sales_summary(sold, t["car_models"], t["car_makes"]).collect()
     got = batch.nightly_dealer_batch(spark, odd_dir, tempfile.mkdtemp(prefix="nightly-"), as_of).collect()
     assert got == want
+
+
+def test_load_dealer_tables_drops_extra_columns_and_reruns_cleanly(spark, small_dir):
+    src = tempfile.mkdtemp(prefix="raw-extra-")
+    for name in files.DEALER_TABLES:
+        df = read_table(spark, small_dir, name)
+        if name == "buyers":
+            df = df.withColumn("loyalty_tier", F.lit("gold"))
+        df.write.parquet(f"{src}/{name}.parquet")
+    target = tempfile.mkdtemp(prefix="loaded-")
+    first = {r.table: r.rows for r in files.load_dealer_tables(spark, src, target).collect()}
+    again = {r.table: r.rows for r in files.load_dealer_tables(spark, src, target).collect()}
+    assert first == again
+    back = spark.read.parquet(f"{target}/buyers")
+    assert back.columns == SCHEMAS["buyers"].fieldNames()
+    assert back.count() == read_table(spark, small_dir, "buyers").count()
