@@ -288,3 +288,28 @@ def test_load_dealer_tables_drops_extra_columns_and_reruns_cleanly(spark, small_
     back = spark.read.parquet(f"{target}/buyers")
     assert back.columns == SCHEMAS["buyers"].fieldNames()
     assert back.count() == read_table(spark, small_dir, "buyers").count()
+
+
+def test_nightly_batch_rerun_after_a_stop(spark, small_dir, monkeypatch):
+    as_of = dt.date(2025, 12, 31)
+    clean_target = tempfile.mkdtemp(prefix="nightly-clean-")
+    want = batch.nightly_dealer_batch(spark, small_dir, clean_target, as_of).collect()
+
+    target = tempfile.mkdtemp(prefix="nightly-stopped-")
+    real = batch.sales.apply_sales
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped between the listing and the sale step")
+
+    monkeypatch.setattr(batch.sales, "apply_sales", stop)
+    with pytest.raises(RuntimeError):
+        batch.nightly_dealer_batch(spark, small_dir, target, as_of)
+    assert not os.path.exists(f"{target}/as_of=2025-12-31/car_sales")
+    assert read_table(spark, small_dir, "car_sales").count() > 0
+    monkeypatch.setattr(batch.sales, "apply_sales", real)
+    got = batch.nightly_dealer_batch(spark, small_dir, target, as_of).collect()
+    assert got == want
+    for table in ("car_sales", "listing_rejects", "sale_rejects"):
+        a = spark.read.parquet(f"{clean_target}/as_of=2025-12-31/{table}")
+        b = spark.read.parquet(f"{target}/as_of=2025-12-31/{table}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
