@@ -63,3 +63,16 @@ def test_no_cartesian_product_or_python(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert "CartesianProduct" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_search_reads_the_car_table_once(spark, small_dir, monkeypatch):
+    t = [read_table(spark, small_dir, n)
+         for n in ("car_sales", "car_makes", "car_models", "buyers", "salespeople")]
+    # Made-up search requests.
+    req = spark.createDataFrame([(1, "s", "a"), (2, "s", "b_"), (3, "s", " "), (4, "s", "%x%")],
+                                "request_id long, username string, term string")
+    plan = _plan(search.search_with_default(*t, req, dt.date(2025, 12, 31)))
+    assert plan.count("car_sales.parquet") == 1
+    monkeypatch.setattr(search, "MAX_PATTERNS_PER_PASS", 2)
+    grouped = _plan(search.search_with_default(*t, req, dt.date(2025, 12, 31)))
+    assert grouped.count("car_sales.parquet") == 1
