@@ -27,7 +27,7 @@ def strip_unicode_space(col: Column | str) -> Column:
 
 
 def full_name(first: Column | str, last: Column | str) -> Column:
-    """First name, a space, last name; a missing part is empty, so nobody is one space."""
+    """First name, a space, last name; a missing part is empty, so an absent person is one space."""
     return F.concat(F.coalesce(F.col(first) if isinstance(first, str) else first, F.lit("")),
                     F.lit(" "),
                     F.coalesce(F.col(last) if isinstance(last, str) else last, F.lit("")))
