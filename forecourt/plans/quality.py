@@ -200,11 +200,19 @@ def quality_report(t: Tables, as_of: _dt.date) -> DataFrame:
 
 
 def car_sales_violations(t: Tables, as_of: _dt.date) -> DataFrame:
-    """Distinct car rows with ``reasons``: every rule the row breaks (empty when clean)."""
+    """Distinct car rows with ``reasons``: every rule the row breaks (empty when clean).
+
+    Rules that compare rows with other tables are resolved on small sets
+    first: the ids held by more than one distinct row, and per reference the
+    orphan values (distinct references without a parent).  The car rows then
+    meet only those sets, which adaptive execution broadcasts when they are
+    small, so the fact table is shuffled for de-duplication and the id count
+    alone, not once per reference.
+    """
     cars = t["car_sales"].distinct()
-    ids_shared = (cars.groupBy("car_sale_id").agg(F.count(F.lit(1)).alias("_n"))
+    shared_ids = (cars.groupBy("car_sale_id").agg(F.count(F.lit(1)).alias("_n"))
                   .filter(F.col("_n") > 1).select("car_sale_id", F.lit(True).alias("_dup_id")))
-    out = cars.join(ids_shared, "car_sale_id", "left")
+    out = cars.join(shared_ids, "car_sale_id", "left")
     flags: list[Column] = [F.when(F.col("_dup_id").isNotNull() | F.col("car_sale_id").isNull(),
                                   F.lit("shared_or_missing_id"))]
     for c in ("make_code", "model_code", "built_year", "odometer", "price", "is_sold"):
@@ -212,11 +220,11 @@ def car_sales_violations(t: Tables, as_of: _dt.date) -> DataFrame:
     for child, col, parent, key in FOREIGN_KEYS:
         if child != "car_sales":
             continue
-        keys = (t[parent].select(F.col(key).alias(col)).filter(F.col(col).isNotNull()).distinct()
-                .withColumn(f"_ok_{col}", F.lit(True)))
-        out = out.join(keys, col, "left")
-        flags.append(F.when(F.col(col).isNotNull() & F.col(f"_ok_{col}").isNull(),
-                            F.lit(f"orphan_{col}")))
+        refs = t["car_sales"].select(col).filter(F.col(col).isNotNull()).distinct()
+        keys = t[parent].select(F.col(key).alias(col)).filter(F.col(col).isNotNull()).distinct()
+        orphans = refs.join(keys, col, "left_anti").withColumn(f"_orphan_{col}", F.lit(True))
+        out = out.join(orphans, col, "left")
+        flags.append(F.when(F.col(f"_orphan_{col}").isNotNull(), F.lit(f"orphan_{col}")))
     flags.append(F.when(_year_outside(as_of), F.lit("built_year_out_of_range")))
     for col, n in TEXT_LIMITS["car_sales"].items():
         flags.append(F.when(F.length(col) > n, F.lit(f"too_long_{col}")))
