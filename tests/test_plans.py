@@ -29,8 +29,10 @@ def test_recency_filter_reaches_scan(spark, small_dir):
     t = [read_table(spark, small_dir, n)
          for n in ("car_sales", "car_makes", "car_models", "buyers", "salespeople")]
     df = search.search_sales(*t, "arden", dt.date(2025, 12, 31))
-    plan = _plan(df)
-    assert "PushedFilters: [Or(Not(EqualTo(is_sold,true))" in plan or "sale_date" in plan.split("PushedFilters")[1]
+    scans = [line for line in _plan(df).splitlines() if "car_sales.parquet" in line]
+    assert len(scans) == 1
+    # The recency rule (unsold, or sold on or after as_of minus 36 months) is a Parquet filter.
+    assert "Or(Not(EqualTo(is_sold,true)),GreaterThanOrEqual(sale_date,2022-12-31))" in scans[0]
 
 
 def test_summary_aggregates_cars_before_join(spark, small_dir):
