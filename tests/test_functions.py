@@ -132,3 +132,56 @@ def test_arrival_lateness_matches_brute_force(spark, rows):
             want.add((rid, prior - s))
         prior = s if prior is None else max(prior, s)
     assert got == want
+
+
+NAME_CHARS = st.text(st.sampled_from(list("aAb %_\\")), min_size=0, max_size=4)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(NAME_CHARS, min_size=2, max_size=4), st.lists(NAME_CHARS, min_size=2, max_size=4),
+       st.lists(st.tuples(st.integers(0, 3), st.integers(0, 3), st.booleans(), st.integers(0, 3),
+                          st.integers(0, 2000)), min_size=1, max_size=12),
+       st.lists(NAME_CHARS, min_size=1, max_size=4))
+def test_search_equals_brute_force(spark, make_names, people, car_specs, terms):
+    from forecourt.plans import search
+    from forecourt.tables import SCHEMAS
+    as_of = dt.date(2025, 12, 31)
+    cutoff = dt.date(2022, 12, 31)
+    # Made-up dealership built from random names.
+    makes = [(f"M{i}", n) for i, n in enumerate(make_names)]
+    models = [(f"m{i}", n, f"M{i % len(makes)}") for i, n in enumerate(make_names)]
+    buyers = [(f"b{i}", n, "x", "1") for i, n in enumerate(people)]
+    staff = [(f"s{i}", "pw", "y", n) for i, n in enumerate(people)]
+    cars = []
+    for cid, (mk, md, sold, party, days) in enumerate(car_specs):
+        day = dt.date(2020, 1, 1) + dt.timedelta(days=days) if sold else None
+        cars.append((cid, f"M{mk % len(makes)}", f"m{md % len(models)}", 2020, 1, Decimal("1.00"), sold,
+                     f"b{party}" if sold else None, f"s{party}" if sold else None, day))
+    df = {n: spark.createDataFrame(rows, SCHEMAS[n]) for n, rows in
+          [("car_makes", makes), ("car_models", models), ("buyers", buyers), ("salespeople", staff),
+           ("car_sales", cars)]}
+    req = spark.createDataFrame([(i, "u", term) for i, term in enumerate(terms)],
+                                "request_id long, username string, term string")
+    got = [(r.request_id, r.car_sale_id) for r in search.search_with_default(
+        df["car_sales"], df["car_makes"], df["car_models"], df["buyers"], df["salespeople"], req,
+        as_of).collect()]
+
+    make_of = dict(makes)
+    model_of = {c: n for c, n, _ in models}
+    buyer_of = {c: f"{f} {l}" for c, f, l, _ in buyers}
+    staff_of = {u: f"{f} {l}" for u, _, f, l in staff}
+    want = []
+    for rid, term in enumerate(terms):
+        if term == "":
+            continue  # the requester "u" is not on staff, so an empty term finds nothing
+        rows = []
+        for c in set(cars):
+            cid, mk, md, _, _, _, sold, b, s, day = c
+            if sold and (day is None or day < cutoff):
+                continue
+            names = [make_of[mk], model_of[md], buyer_of.get(b, " "), staff_of.get(s, " ")]
+            if any(like_matches(n, term) for n in names):
+                rows.append((sold, day or dt.date.max, make_of[mk], model_of[md], cid))
+        for key in sorted(rows, key=lambda k: (k[0], k[1], k[2], k[3], k[4])):
+            want.append((rid, key[4]))
+    assert got == want
