@@ -58,17 +58,14 @@ class WordIds:
             found = self.tokenizer.encode(texts[i], add_special_tokens=False).ids
             self.known[words[i]] = np.array(found, "<u4").tobytes()
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode the words of these texts that are not known yet, in one batch."""
-        words = set()
-        for text in texts:
-            words.update(text.encode().split())
-        if missing := words.difference(self.known):
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text. Words not known yet are encoded in one batch."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        split = [text.encode().split() for text in texts]
+        if missing := set().union(*split).difference(self.known):
             self._learn(list(missing))
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text that was given to ``learn`` before."""
-        return b"".join(map(self.known.__getitem__, text.encode().split()))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 class Packer:
@@ -138,12 +135,9 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int
             id_type = batch.schema.field("doc_id").type
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                texts = part["text"].to_pylist()
-                if len(encoder.known) > REMEMBERED:
-                    encoder.known.clear()
-                encoder.learn(texts)
-                for doc_id, text in zip(part["doc_id"].to_pylist(), texts):
-                    packer.add(doc_id, encoder.encode(text) + end)
+                found = encoder.encode(part["text"].to_pylist())
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), found):
+                    packer.add(doc_id, ids + end)
                 if packer.rows:
                     yield rows_of(packer, id_type)
         packer.finish()

@@ -47,9 +47,12 @@ class Sums:
 
 
 class Words:
-    """Byte positions of all words of a column of texts, and each text's share of them."""
+    """Byte positions of all words of a column of texts, and each text's share of them.
 
-    def __init__(self, column: pa.Array):
+    ``blank`` says for each byte value whether it separates words.
+    """
+
+    def __init__(self, column: pa.Array, blank: np.ndarray = _BLANK):
         if column.null_count:
             column = pc.fill_null(column, "")
         kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
@@ -57,7 +60,7 @@ class Words:
         data = column.buffers()[2]
         self.data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data else np.zeros(0, np.uint8)
         self.offsets = offsets.astype(np.int64) - int(offsets[0])
-        word = ~_BLANK[self.data]
+        word = ~blank[self.data]
         first, last = word.copy(), word.copy()
         first[1:] &= ~word[:-1]
         last[:-1] &= ~word[1:]
