@@ -27,11 +27,16 @@ def _rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) ->
     return found
 
 
-def _shrunk(level: DataFrame, key: str, parent: str | None, strength: float) -> DataFrame:
-    """Add the posterior rate at this level, with the parent's rate as the prior's mean."""
-    prior = F.col(f"{parent}_rate") if parent else F.lit(0.5)
-    return level.withColumn(f"{key}_rate", (F.col("blocked") + prior * strength)
-                            / (F.col("judged") + strength))
+def _shrunk(level: DataFrame, key: str, parent: str, strength: float) -> DataFrame:
+    """Add the posterior rate at this level, and how many judged pages stand behind it.
+
+    The parent's rate is the prior's mean. The prior counts as ``strength`` pages in the rate, but as
+    evidence as no more than the parent has.
+    """
+    return level.withColumns({
+        f"{key}_rate": (F.col("blocked") + F.col(f"{parent}_rate") * strength)
+        / (F.col("judged") + strength),
+        f"{key}_worth": F.col("judged") + F.least(F.lit(strength), F.col(f"{parent}_worth"))})
 
 
 def host_reputation(pages: DataFrame, strength: float = 4.0, z: float = 1.645) -> DataFrame:
@@ -41,7 +46,7 @@ def host_reputation(pages: DataFrame, strength: float = 4.0, z: float = 1.645) -
     ``strength`` pages at the rate of the host's registered domain, whose own prior is its
     suffix's rate, and that one's the rate of all judged pages. ``bound`` is the lower end of the
     posterior: the mean less ``z`` standard deviations. A host without judged pages has its
-    domain's rate and a wide posterior.
+    domain's rate, and one under a suffix without any has a posterior too wide to block it.
     """
     labels = F.split("host", r"\.")
     counts = pages.groupBy("host").agg(
@@ -50,16 +55,17 @@ def host_reputation(pages: DataFrame, strength: float = 4.0, z: float = 1.645) -
                                                      2), ".").alias("domain"),
                            F.element_at(labels, -1).alias("suffix"))
     total = [F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked")]
-    every = _shrunk(counts.agg(*[F.coalesce(c, F.lit(0)).alias(n) for c, n in
-                                 zip(total, ("judged", "blocked"))]), "every", None, strength)
-    # one row, whatever the input's size
-    suffixes = _shrunk(counts.groupBy("suffix").agg(*total).crossJoin(
-        F.broadcast(every.select("every_rate"))), "suffix", "every", strength)
+    # one row, whatever the input's size; it says nothing certain about a suffix
+    every = counts.agg(((F.coalesce(F.sum("blocked"), F.lit(0)) + 1)
+                        / (F.coalesce(F.sum("judged"), F.lit(0)) + 2)).alias("every_rate"),
+                       F.lit(0.0).alias("every_worth"))
+    suffixes = _shrunk(counts.groupBy("suffix").agg(*total).crossJoin(F.broadcast(every)),
+                       "suffix", "every", strength)
     domains = _shrunk(counts.groupBy("domain", "suffix").agg(*total).join(
-        suffixes.select("suffix", "suffix_rate"), "suffix"), "domain", "suffix", strength)
-    hosts = _shrunk(counts.join(domains.select("domain", "domain_rate"), "domain"),
+        suffixes.select("suffix", "suffix_rate", "suffix_worth"), "suffix"), "domain", "suffix", strength)
+    hosts = _shrunk(counts.join(domains.select("domain", "domain_rate", "domain_worth"), "domain"),
                     "host", "domain", strength)
-    rate, n = F.col("host_rate"), F.col("judged") + F.lit(strength)
+    rate, n = F.col("host_rate"), F.col("host_worth")
     return hosts.select("host", rate.alias("rate"),
                         (rate - z * F.sqrt(rate * (1 - rate) / (n + 1))).alias("bound"))
 

@@ -189,7 +189,7 @@ def _score_words(tree):
 
     def scored(part: pa.RecordBatch) -> pa.RecordBatch:
         found = word_scores(tree.value, part["word"].to_pylist(), part["n"].to_numpy())
-        return pa.RecordBatch.from_arrays([part["word"], part["n"], pa.array(found)],
+        return pa.RecordBatch.from_arrays([part["word"], part["n"], pa.array(found.astype(float))],
                                           ["word", "n", "model"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +234,7 @@ def _sum_texts(common):
                 names = ["row_id", "doc_id", "train", "n_tokens", "word", "known", "base", "model"]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), part["doc_id"], part["train"], pa.array(lengths),
-                     pa.nulls(len(part), pa.binary()), *map(pa.array, sums)], names)
+                     pa.nulls(len(part), pa.binary()), *(pa.array(x.astype(float)) for x in sums)], names)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[text[rare]]), pa.nulls(len(rare), part["doc_id"].type),
                      pa.nulls(len(rare), pa.bool_()), pa.nulls(len(rare), pa.int64()),

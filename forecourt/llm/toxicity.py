@@ -50,7 +50,8 @@ def find_stems(texts: list[str], toxic: np.ndarray, most: int = 96) -> np.ndarra
     """Word beginnings that tell toxic from clean texts, the most telling first.
 
     Each step takes the beginning found in most toxic texts that have fewer than two yet, among
-    those that clean texts have next to never. It stops below three texts or 1.5 % of the toxic ones.
+    those that clean texts have next to never. A beginning must be the first in at least three texts
+    and 1.5 % of the toxic ones, or occur in five times as many.
     """
     pairs = []
     for at in range(0, len(texts), 500):
@@ -79,11 +80,14 @@ def find_stems(texts: list[str], toxic: np.ndarray, most: int = 96) -> np.ndarra
     use[use] = telling[place[use]]
     place, text = place[use], text[use]
     chosen, held = [], np.zeros(len(texts), np.int64)
+    common = np.bincount(place, minlength=len(found)) >= 5 * least
     while len(chosen) < most and len(place):
         count = np.bincount(place, minlength=len(found))
-        best = np.flatnonzero(count == count.max())[-1]  # of equal ones, the longest
-        if count[best] < least:
+        fresh = np.bincount(place[held[text] == 0], minlength=len(found))
+        count[(fresh < least) & ~common] = 0
+        if not count.any():
             break
+        best = np.flatnonzero(count == count.max())[-1]  # of equal ones, the longest
         chosen.append(found[best])
         held[text[place == best]] += 1
         similar = _nested(found, found[best])
