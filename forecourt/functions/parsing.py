@@ -52,6 +52,29 @@ def bounded_integer(int_text: Column) -> Column:
     return F.when(integer_magnitude_digits(int_text) <= 38, int_text.try_cast("decimal(38,0)"))
 
 
+def rounded_cents(number_text: Column) -> Column:
+    """A validated number's size rounded to cents, half away from zero, from its text.
+
+    The decimal point moves by the exponent, and what follows the third decimal is cut, which
+    leaves the rounding as it is.  NULL when there are over ten digits before the point.
+    """
+    plain = F.regexp_replace(number_text, r"^[+-]|[eE].*$", "")
+    whole = F.regexp_extract(plain, r"^([0-9]*)", 1)
+    digits = F.regexp_replace(plain, r"\.", "")
+    kept = F.regexp_replace(digits, "^0+", "")
+    power_text = F.regexp_extract(number_text, r"[eE]\+?(-?[0-9]+)$", 1)
+    far = F.when(power_text.startswith("-"), -1000000000).otherwise(1000000000)
+    power = F.when(power_text == "", F.lit(0)).otherwise(F.coalesce(power_text.try_cast("int"), far))
+    point = F.length(whole).cast("long") + power - (F.length(digits) - F.length(kept))
+    near = F.greatest(F.least(point, F.lit(10)), F.lit(-3)).cast("int")
+    value = F.when(near > 0, F.concat(F.substring(F.rpad(kept, 13, "0"), F.lit(1), near), F.lit("."),
+                                      F.substring(F.rpad(kept, 13, "0"), near + 1, F.lit(3)))
+                   ).otherwise(F.concat(F.lit("0."), F.substring(
+                       F.concat(F.repeat(F.lit("0"), -near), F.rpad(kept, 3, "0")), F.lit(1), F.lit(3))))
+    return (F.when(kept == "", F.lit(0).cast("decimal(13,2)"))
+            .when(point <= 10, F.round(value.try_cast("decimal(13,3)"), 2).cast("decimal(13,2)")))
+
+
 def parse_long(c: Column | str) -> Column:
     """An optionally signed integer with surrounding white space as ``bigint``; NULL otherwise."""
     return integer_text(c).try_cast("bigint")

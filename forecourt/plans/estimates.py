@@ -73,6 +73,10 @@ def sample_cars_for_audit(cars: DataFrame, fraction: float = 0.001, seed: int =
     return cars.filter(u < F.lit(fraction)).distinct()
 
 
+#: The price model tells odometers apart up to this many kilometres.
+PRICED_KM = 500_000.0
+
+
 def price_training_rows(cars: DataFrame) -> DataFrame:
     """Sold cars with a positive price and a plausible year and odometer."""
     return (cars.filter(F.col("is_sold") & (F.col("price") > 0)
@@ -116,8 +120,11 @@ def fit_price_model(train: DataFrame):
 
 
 def _price_features(df: DataFrame) -> DataFrame:
-    km = F.coalesce(F.col("odometer").cast("double"), F.lit(0.0)) / 100000.0
-    return (df.withColumn("_year", F.coalesce(F.col("built_year").cast("double"), F.lit(2015.0)) - 2000.0)
+    # values that hardly any sold car has count as the nearest usual one
+    km = F.greatest(F.least(F.coalesce(F.col("odometer").cast("double"), F.lit(0.0)),
+                            F.lit(PRICED_KM)), F.lit(0.0)) / 100000.0
+    return (df.withColumn("_year", F.greatest(F.least(F.coalesce(
+        F.col("built_year").cast("double"), F.lit(2015.0)), F.lit(2025.0)), F.lit(1950.0)) - 2000.0)
             .withColumn("_km", km)
             .withColumn("_km2", km * km))
 

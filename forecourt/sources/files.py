@@ -67,9 +67,11 @@ def load_dealer_tables(spark: SparkSession, folder: str, target: str,
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
-def read_car_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_car_sales_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Comma-separated car rows with a header and day-first ``d/M/yyyy`` sale dates.
 
+    Quotes inside a quoted field are doubled; a backslash is a character like any other.  Set
+    ``multi_line`` only where fields hold line breaks: such files cannot be split over tasks.
     Read with the declared car schema (no inference); an empty field is NULL
     while a quoted empty field (``""``) is empty text;
     a header that names other columns, or a malformed line, fails the read.
@@ -79,7 +81,8 @@ def read_car_sales_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("enforceSchema", False)
            .option("dateFormat", "d/M/yyyy")
            .option("mode", "FAILFAST")
-           .option("multiLine", True)
+           .option("multiLine", multi_line)
+           .option("escape", '"')
            .option("emptyValue", _QUOTED_EMPTY)
            .option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False)
@@ -95,6 +98,7 @@ def write_car_sales_csv(cars: DataFrame, path: str) -> None:
     (cars.select(*SCHEMAS["car_sales"].fieldNames())
      .write.mode("overwrite")
      .option("header", True)
+     .option("escape", '"')
      .option("dateFormat", "d/M/yyyy")
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)

@@ -213,11 +213,13 @@ def test_nightly_batch_rerun_and_monotone(spark, odd_dir):
     as_of = dt.date(2025, 12, 31)
     target = tempfile.mkdtemp(prefix="nightly-")
     first = batch.nightly_dealer_batch(spark, odd_dir, target, as_of).collect()
-    tables_first = spark.read.parquet(f"{target}/as_of=2025-12-31/car_sales").collect()
+    first_run = batch.latest_run(spark, target)
+    tables_first = spark.read.parquet(f"{first_run}/car_sales").collect()
     again = batch.nightly_dealer_batch(spark, odd_dir, target, as_of).collect()
     assert first == again
     assert sorted(map(repr, tables_first)) == sorted(
-        map(repr, spark.read.parquet(f"{target}/as_of=2025-12-31/car_sales").collect()))
+        map(repr, spark.read.parquet(f"{batch.latest_run(spark, target)}/car_sales").collect()))
+    assert batch.latest_run(spark, target) != first_run
     before = {(r.make, r.model): r.sold_units for r in reports.sales_summary(
         read_table(spark, odd_dir, "car_sales"), read_table(spark, odd_dir, "car_models"),
         read_table(spark, odd_dir, "car_makes")).collect()}
@@ -304,12 +306,59 @@ def test_nightly_batch_rerun_after_a_stop(spark, small_dir, monkeypatch):
     monkeypatch.setattr(batch.sales, "apply_sales", stop)
     with pytest.raises(RuntimeError):
         batch.nightly_dealer_batch(spark, small_dir, target, as_of)
-    assert not os.path.exists(f"{target}/as_of=2025-12-31/car_sales")
+    assert not os.path.exists(f"{target}/_FINISHED")
     assert read_table(spark, small_dir, "car_sales").count() > 0
     monkeypatch.setattr(batch.sales, "apply_sales", real)
     got = batch.nightly_dealer_batch(spark, small_dir, target, as_of).collect()
     assert got == want
     for table in ("car_sales", "listing_rejects", "sale_rejects"):
-        a = spark.read.parquet(f"{clean_target}/as_of=2025-12-31/{table}")
-        b = spark.read.parquet(f"{target}/as_of=2025-12-31/{table}")
+        a = spark.read.parquet(f"{batch.latest_run(spark, clean_target)}/{table}")
+        b = spark.read.parquet(f"{batch.latest_run(spark, target)}/{table}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_stopped_rerun_leaves_the_finished_tables(spark, small_dir, monkeypatch):
+    as_of = dt.date(2025, 12, 31)
+    target = tempfile.mkdtemp(prefix="nightly-kept-")
+    batch.run_nightly_batch(spark, small_dir, target, as_of)
+    kept = batch.latest_run(spark, target)
+    rows = spark.read.parquet(f"{kept}/car_sales").count()
+    monkeypatch.setattr(batch.sales, "apply_sales", lambda *a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        batch.run_nightly_batch(spark, small_dir, target, as_of)
+    assert batch.latest_run(spark, target) == kept
+    assert spark.read.parquet(f"{kept}/car_sales").count() == rows > 0
+
+
+def test_prices_round_from_their_text(spark):
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+    from forecourt.functions.parsing import rounded_cents
+    texts = ["99999999.994999999999999999999", "0e50", "1e-99999999999", "0.005", "0.0049999", "1.005",
+             "12.345e2", "12345e-3", ".5", "7.", "00012.3450", "5e-3", "4.9e-3", "99999999.995", "1e9",
+             "0.00e-5", "1234567890.125", "0.09e-1", "95e-4"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    with localcontext() as context:
+        context.prec = 60
+        want = [Decimal("0.00") if "99999999999" in t and "e-" in t else
+                Decimal(t).quantize(Decimal("0.01"), ROUND_HALF_UP) for t in texts]
+    assert [r[0] for r in rows.select(rounded_cents(F.col("t"))).collect()] == want
+    far = spark.createDataFrame([("1e99999999999",), ("12345678901",)], "t string")
+    assert [r[0] for r in far.select(rounded_cents(F.col("t"))).collect()] == [None, None]
+
+
+def test_standard_quoting_survives_a_csv_file(spark):
+    path = tempfile.mkdtemp(prefix="csv-") + "/cars.csv"
+    with open(path, "w") as f:
+        f.write("car_sale_id,make_code,model_code,built_year,odometer,price,is_sold,buyer_id,"
+                "salesperson_id,sale_date\n"
+                '1,"m""1, y","a\\b",2020,5,10.50,true,c1,s1,3/4/2021\n')
+    row = files.read_car_sales_csv(spark, path).first()
+    assert (row.make_code, row.model_code, row.sale_date) == ('m"1, y', "a\\b", dt.date(2021, 4, 3))
+
+
+def test_extreme_cars_get_a_positive_price(spark, small_dir):
+    cars = read_table(spark, small_dir, "car_sales")
+    odd = cars.where("NOT is_sold").limit(1).withColumns(
+        {"car_sale_id": F.lit(-1).cast("bigint"), "odometer": F.lit(2147483647), "built_year": F.lit(1)})
+    found = estimates.price_estimate(cars.unionByName(odd)).where("car_sale_id = -1").first()
+    assert found.estimated_price > 1
