@@ -182,7 +182,7 @@ def test_csv_round_trip_keeps_values(spark):
     files.write_car_sales_csv(cars, path)
     text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
     assert "3/1/2025" in text and "31/12/2025" in text
-    back = files.read_car_sales_csv(spark, path).collect()
+    back = files.read_car_sales_csv(spark, path, multi_line=True).collect()
     assert sorted(map(repr, back)) == sorted(map(repr, cars.collect()))
 
 
