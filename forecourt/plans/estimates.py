@@ -73,8 +73,10 @@ def sample_cars_for_audit(cars: DataFrame, fraction: float = 0.001, seed: int =
     return cars.filter(u < F.lit(fraction)).distinct()
 
 
-#: The price model tells odometers apart up to this many kilometres.
-PRICED_KM = 500_000.0
+#: The price model tells odometers apart up to this many kilometres, and built years from this one
+#: on. Hardly any sold car lies beyond.
+PRICED_KM = 300_000.0
+PRICED_SINCE = 1990.0
 
 
 def price_training_rows(cars: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def _price_features(df: DataFrame) -> DataFrame:
     km = F.greatest(F.least(F.coalesce(F.col("odometer").cast("double"), F.lit(0.0)),
                             F.lit(PRICED_KM)), F.lit(0.0)) / 100000.0
     return (df.withColumn("_year", F.greatest(F.least(F.coalesce(
-        F.col("built_year").cast("double"), F.lit(2015.0)), F.lit(2025.0)), F.lit(1950.0)) - 2000.0)
+        F.col("built_year").cast("double"), F.lit(2015.0)), F.lit(2025.0)), F.lit(PRICED_SINCE)) - 2000.0)
             .withColumn("_km", km)
             .withColumn("_km2", km * km))
 
