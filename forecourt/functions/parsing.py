@@ -96,6 +96,12 @@ def parse_ymd_date(c: Column | str) -> Column:
     return F.when(valid, F.try_to_date(padded, "yyyy-MM-dd"))
 
 
+def parse_day_first_date(c: Column | str) -> Column:
+    """Text that ``format_day_first`` writes (``dd-MM-yyyy``) as a date; NULL for anything else."""
+    s = _col(c)
+    return F.when(F.regexp_like(s, F.lit("^[0-9]{2}-[0-9]{2}-[0-9]{4}$")), F.try_to_date(s, "dd-MM-yyyy"))
+
+
 def format_day_first(d: Column | str) -> Column:
     """A date as ``dd-MM-yyyy``, or empty text when there is none."""
     return F.coalesce(F.date_format(_col(d), "dd-MM-yyyy"), F.lit(""))

@@ -48,6 +48,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("salesperson_id", _S),
         T.StructField("sale_date", T.DateType()),
     ]),
+    "stock_entries": T.StructType([
+        T.StructField("car_sale_id", T.LongType()),
+        T.StructField("listed_on", T.DateType()),
+    ]),
     "listing_requests": T.StructType([
         T.StructField("request_id", T.LongType()),
         T.StructField("submitted_at", T.TimestampType()),
