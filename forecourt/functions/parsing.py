@@ -58,6 +58,12 @@ def rounded_cents(number_text: Column) -> Column:
     The decimal point moves by the exponent, and what follows the third decimal is cut, which
     leaves the rounding as it is.  NULL when there are over ten digits before the point.
     """
+    third = F.abs(F.regexp_replace(number_text, r"(\.[0-9]{3})[0-9]+$", "$1").try_cast("decimal(13,3)"))
+    return (F.when(~F.lower(number_text).contains("e"), F.round(third, 2).cast("decimal(13,2)"))
+            .otherwise(_rounded_cents_with_exponent(number_text)))
+
+
+def _rounded_cents_with_exponent(number_text: Column) -> Column:
     plain = F.regexp_replace(number_text, r"^[+-]|[eE].*$", "")
     whole = F.regexp_extract(plain, r"^([0-9]*)", 1)
     digits = F.regexp_replace(plain, r"\.", "")

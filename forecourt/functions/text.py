@@ -39,10 +39,11 @@ def contains_pattern(term: Column | str) -> Column:
     ``%`` and ``_`` in the term stay wildcards and a backslash makes the next
     character literal, so a trailing backslash turns the closing ``%`` literal.
     A backslash before an ordinary character is dropped, because Spark's LIKE
-    refuses to escape anything but ``%``, ``_`` and the backslash itself.
+    refuses to escape anything but ``%``, ``_`` and the backslash itself.  Several
+    ``%`` in a row become one, so terms that mean the same share their pattern.
     """
     wrapped = F.lower(F.concat(F.lit("%"), term, F.lit("%")))
-    return F.regexp_replace(wrapped, r"(?s)(\\[\\%_])|\\(.)", "$1$2")
+    return F.regexp_replace(wrapped, r"(?s)(\\[\\%_])|\\(.)|(%)%+", "$1$2$3")
 
 
 def pattern_literal(pattern: Column | str) -> Column:
@@ -60,6 +61,15 @@ def pattern_literal(pattern: Column | str) -> Column:
     return F.when(plain, inner)
 
 
+def longest_literal(pattern: Column | str) -> Column:
+    """The longest text free of wildcards in a LIKE pattern, which every match contains."""
+    p = F.col(pattern) if isinstance(pattern, str) else pattern
+    # Wildcards end a run; an escaped character does too, which only makes the runs shorter.
+    runs = F.split(p, r"\\[\s\S]|[%_]")
+    return F.reduce(runs, F.lit(""), lambda best, run: F.when(F.length(run) > F.length(best), run)
+                    .otherwise(best))
+
+
 def matches_pattern(text: Column, pattern: Column, literal: Column) -> Column:
     """``text`` (already lower-cased) matches the LIKE ``pattern`` in full."""
     return F.when(literal.isNotNull(), F.contains(text, literal)).otherwise(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "forecourt",
@@ -43,6 +43,16 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/forecourt-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back.
+
+    Later steps then neither repeat its work nor have to guess its size.
+    """
+    path = new_work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point Spark's own ``checkpoint()`` at the configured shared folder."""
     root = checkpoint_root(spark)

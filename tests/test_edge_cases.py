@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 from decimal import Decimal
 
 import pytest
 
 from edge_data import AS_OF, frames
+from forecourt.operators import spread
 from forecourt.plans import listings, logins, reports, sales, search
 
 
@@ -130,12 +132,19 @@ def test_logins(spark, t):
                     5: (True, "tlo", "Tam", "Lo")}
 
 
-def test_pattern_groups_give_the_same_rows(spark, t, monkeypatch):
-    req = spark.createDataFrame(
-        [(1, "RKim", ""), (2, "tlo", "ARC"), (3, "tlo", " "), (4, "tlo", "b_lt"), (5, "tlo", "birch"),
-         (6, "tlo", "%"), (7, "tlo", "zzz")], "request_id long, username string, term string")
-    args = (t["car_sales"], t["car_makes"], t["car_models"], t["buyers"], t["salespeople"], req, AS_OF)
-    whole = [tuple(r) for r in search.search_with_default(*args).collect()]
-    monkeypatch.setattr(search, "MAX_PATTERNS_PER_PASS", 2)
-    grouped = [tuple(r) for r in search.search_with_default(*args).collect()]
-    assert grouped == whole and len(whole) > 10
+@pytest.mark.parametrize("max_bytes", [spread.MAX_BROADCAST_BYTES, 0])
+def test_many_patterns_at_once_equal_single_searches(spark, t, monkeypatch, max_bytes):
+    monkeypatch.setattr(search, "join_hot", functools.partial(spread.join_hot, max_bytes=max_bytes))
+    # Made-up terms: over 20,000 distinct ones that match an absent person's single space.
+    wide = ["%" * n for n in range(1, 10_500)] + ["%" * n + " " for n in range(1, 10_500)]
+    few = ["ARC", " ", "b_lt", "birch", "%", "zzz", "a", "_", "a%u", "marcus\\", "no_r v", "ira marcus", "__"]
+    cars = (t["car_sales"], t["car_makes"], t["car_models"], t["buyers"], t["salespeople"])
+    req = spark.createDataFrame([(i, "tlo", w) for i, w in enumerate(few + wide)],
+                                "request_id long, username string, term string")
+    hits = {r.request_id: r.hits for r in search.search_hit_counts(*cars, req, AS_OF).collect()}
+    everything = search.search_sales(*cars, "%", AS_OF).count()
+    assert everything == 6 and {hits[i] for i in range(len(few), len(few + wide))} == {everything}
+    rows = search.search_with_default(*cars, req.limit(len(few)), AS_OF).collect()
+    for i, term in enumerate(few):
+        want = [tuple(r) for r in search.search_sales(*cars, term, AS_OF).collect()]
+        assert [tuple(r)[2:] for r in rows if r.request_id == i] == want and hits[i] == len(want)
