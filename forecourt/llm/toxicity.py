@@ -15,71 +15,109 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from forecourt.llm.tables import table, written
-from forecourt.llm.words import Words, small_parts
+from forecourt.llm.words import Sums, Words, mix, small_parts
 
 #: Bytes that no word has: ASCII other than letters.
 _NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64)
-STEM_LENGTHS = range(3, 8)
+_LETTERS = mix(np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64) + np.uint64(1))
+#: Bytes of the shortest beginning; shorter words count only as a whole.
+SHORTEST = 3
 LEXICONS = 12
 #: Pattern voters: the byte values they count, and the share of a text's bytes from which they speak.
 PATTERNS = ((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", 0.5), (b"!?", 0.05), (b"*#$%&@", 0.05), (b"0123456789", 0.2))
 
 
-def _stems(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(word, stem) for all words of at least this many bytes; a stem is one number."""
+def _stems(words: Words, sums: Sums, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(word, hash) of the beginnings of so many bytes; length 0 stands for whole words."""
     at = np.flatnonzero(words.ends - words.starts >= length)
-    found = np.full(len(at), length << 56, np.uint64)
-    for i in range(length):
-        found |= _LOWER[words.data[words.starts[at] + i]] << np.uint64(8 * i)
-    return at, found
+    start = words.starts[at]
+    return at, sums.over(start, start + length if length else words.ends[at]) + np.uint64(length == 0)
+
+
+def _every_stem(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word, length, hash) of all beginnings of each word, and of the whole word with length 0."""
+    size = words.ends - words.starts
+    count = np.maximum(size - SHORTEST + 1, 0) + 1
+    word = np.repeat(np.arange(len(size)), count)
+    length = np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count) + SHORTEST - 1
+    length[length < SHORTEST] = 0
+    start = words.starts[word]
+    end = np.where(length > 0, start + length, words.ends[word])
+    return word, length, Sums(_LETTERS[words.data]).over(start, end) + (length == 0).astype(np.uint64)
 
 
 def _texts_of(words: Words, at: np.ndarray) -> np.ndarray:
     return np.searchsorted(words.bounds, at, "right") - 1
 
 
-def _nested(stems: np.ndarray, one: np.uint64) -> np.ndarray:
-    """Which stems begin with this one, or it with them."""
-    shorter = np.minimum(stems >> np.uint64(56), one >> np.uint64(56))
-    mask = (np.uint64(1) << (shorter * np.uint64(8))) - np.uint64(1)
-    return (stems ^ one) & mask == 0
+def _sample_stems(texts: list[str]) -> Iterator[tuple]:
+    """Words, then word, length, hash and text of the stems, for a few texts at a time."""
+    first = 0
+    for part in small_parts(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])):
+        words = Words(part["text"], _NO_LETTER)
+        word, length, stem = _every_stem(words)
+        yield words, word, length, stem, _texts_of(words, word) + first
+        first += len(part)
+
+
+def _once(stem: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Places of the distinct pairs."""
+    order = np.lexsort((text, stem))
+    stem, text = stem[order], text[order]
+    return order[np.append(True, (stem[1:] != stem[:-1]) | (text[1:] != text[:-1]))[:len(stem)]]
 
 
-def find_stems(texts: list[str], toxic: np.ndarray, most: int = 96) -> np.ndarray:
-    """Word beginnings that tell toxic from clean texts, the most telling first.
+def find_stems(texts: list[str], toxic: np.ndarray, most: int = 96) -> list[bytes]:
+    """Word beginnings and whole words that tell toxic from clean texts, the most telling first.
 
-    Each step takes the beginning found in most toxic texts that have fewer than two yet, among
-    those that clean texts have next to never. A beginning must be the first in at least three texts
-    and 1.5 % of the toxic ones, or occur in five times as many.
+    Beginnings have any length, for words may part ways late; a whole word ends with a space. Each
+    step takes the one found in most toxic texts that have fewer than two yet, among those that
+    clean texts have next to never. It must be the first in at least three texts and 1.5 % of the
+    toxic ones, or occur in five times as many.
     """
+    toxic_texts = [t for t, is_toxic in zip(texts, toxic) if is_toxic]
+    clean_texts = [t for t, is_toxic in zip(texts, toxic) if not is_toxic]
     pairs = []
-    for at in range(0, len(texts), 500):
-        words = Words(pa.array(texts[at:at + 500]), _NO_LETTER)
-        for length in STEM_LENGTHS:
-            word, stem = _stems(words, length)
-            text = _texts_of(words, word) + at
-            order = np.lexsort((text, stem))
-            stem, text = stem[order], text[order]
-            new = np.append(True, (stem[1:] != stem[:-1]) | (text[1:] != text[:-1]))[:len(stem)]
-            pairs.append((stem[new], text[new].astype(np.int32)))
-    if not pairs or not toxic.any():
-        return np.zeros(0, np.uint64)
+    for _, _, _, stem, text in _sample_stems(toxic_texts):
+        use = _once(stem, text)
+        pairs.append((stem[use], text[use].astype(np.int32)))
+    if not pairs:
+        return []
     stem, text = (np.concatenate(x) for x in zip(*pairs))
-    least = max(3, int(0.015 * toxic.sum()))
-    is_toxic = toxic[text]
-    found, count = np.unique(stem[is_toxic], return_counts=True)
+    least = max(3, int(0.015 * len(toxic_texts)))
+    found, count = np.unique(stem, return_counts=True)
     found, count = found[count >= least], count[count >= least]
     if not len(found):
-        return found
-    place = np.minimum(np.searchsorted(found, stem), len(found) - 1)
-    known = found[place] == stem
-    clean = np.bincount(place[known & ~is_toxic], minlength=len(found))
-    telling = clean * toxic.sum() <= 0.01 * count * max(1, (~toxic).sum())
-    use = known & is_toxic
-    use[use] = telling[place[use]]
-    place, text = place[use], text[use]
-    chosen, held = [], np.zeros(len(texts), np.int64)
+        return []
+
+    def known(stem: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = np.minimum(np.searchsorted(found, stem), len(found) - 1)
+        at = np.flatnonzero(found[place] == stem)
+        return at, place[at]
+
+    clean = np.zeros(len(found), np.int64)
+    for _, _, _, other, where in _sample_stems(clean_texts):
+        at, place = known(other)
+        clean += np.bincount(place[_once(place, where[at])], minlength=len(found))
+    telling = clean * len(toxic_texts) <= 0.01 * count * max(1, len(clean_texts))
+    found = found[telling]
+    if not len(found):
+        return []
+    spelt = np.full(len(found), None, object)
+    for words, word, length, other, _ in _sample_stems(toxic_texts):
+        at, place = known(other)
+        _, first = np.unique(place, return_index=True)
+        for i, k in zip(place[first], at[first]):
+            start = words.starts[word[k]]
+            end = start + length[k] if length[k] else words.ends[word[k]]
+            spelt[i] = words.data[start:end].tobytes().lower() + (b"" if length[k] else b" ")
+    ranks = np.array(sorted(range(len(found)), key=lambda i: (len(spelt[i]), spelt[i])))
+    found, spelt = found[ranks], spelt[ranks]
+    order = np.argsort(found)
+    at = np.minimum(np.searchsorted(found[order], stem), len(found) - 1)
+    use = found[order][at] == stem
+    place, text = order[at[use]], text[use]
+    chosen, held = [], np.zeros(len(toxic_texts), np.int64)
     common = np.bincount(place, minlength=len(found)) >= 5 * least
     while len(chosen) < most and len(place):
         count = np.bincount(place, minlength=len(found))
@@ -88,20 +126,27 @@ def find_stems(texts: list[str], toxic: np.ndarray, most: int = 96) -> np.ndarra
         if not count.any():
             break
         best = np.flatnonzero(count == count.max())[-1]  # of equal ones, the longest
-        chosen.append(found[best])
+        chosen.append(spelt[best])
         held[text[place == best]] += 1
-        similar = _nested(found, found[best])
+        similar = np.array([x.startswith(spelt[best]) or spelt[best].startswith(x) for x in spelt])
         stay = (held[text] < 2) & ~similar[place]
         place, text = place[stay], text[stay]
-    return np.array(chosen, np.uint64)
+    return chosen
+
+
+def _stem_hash(stem: bytes) -> np.uint64:
+    letters = np.frombuffer(stem.rstrip(b" "), np.uint8)
+    found = Sums(_LETTERS[letters]).over(np.array([0]), np.array([len(letters)]))[0]
+    return found + np.uint64(stem.endswith(b" "))
 
 
-def _vote(stems: np.ndarray):
+def _vote(stems: list[bytes]):
     """``votes``: one bit for each voter. The stems are dealt over the lexicon voters in turn."""
-    order = np.argsort(stems)
-    ranked = stems[order]
+    hashes = np.array([_stem_hash(s) for s in stems], np.uint64)
+    order = np.argsort(hashes)
+    ranked = hashes[order]
     lists = np.int64(1) << (order % LEXICONS)
-    lengths = sorted({int(s) >> 56 for s in stems})
+    lengths = sorted({0 if s.endswith(b" ") else len(s) for s in stems})
     marks = np.array([[b in values for b in range(256)] for values, _ in PATTERNS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,8 +154,9 @@ def _vote(stems: np.ndarray):
             for part in small_parts(batch):
                 words = Words(part["text"], _NO_LETTER)
                 votes = np.zeros(len(part), np.int64)
+                sums = Sums(_LETTERS[words.data])
                 for length in lengths:
-                    at, stem = _stems(words, length)
+                    at, stem = _stems(words, sums, length)
                     place = np.minimum(np.searchsorted(ranked, stem), len(ranked) - 1)
                     hit = ranked[place] == stem
                     np.bitwise_or.at(votes, _texts_of(words, at[hit]), lists[place[hit]])
