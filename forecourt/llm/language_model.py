@@ -1,11 +1,11 @@
 """Scoring texts with a context-tree-weighted byte model, beside a word-frequency baseline.
 
 A text is a sequence of lower-case words, each closed by a space, and an empty word at its end.
-Each bit of a byte is predicted in the context of the bytes before it in the same word: none, one
-and so on up to five, then all. At every depth there is a Krichevsky-Trofimov estimate, and weights
-from how well each did mix them. The tree of short contexts is small and goes to every task. Counts
-for whole beginnings of words grow with the corpus; they arise where words with the same first
-bytes meet. A word's probability depends on the word alone, and is computed once for each.
+Each bit of a byte is predicted in the context of the bytes before it: none, one and so on up to
+``DEPTH``, also across the ends of words. At every depth there is a Krichevsky-Trofimov estimate,
+and weights from how well each did mix them. All contexts are rows of distributed tables, each with
+at most 256 rows below it, so the model grows with the corpus. A byte's probability depends on its
+context alone, and is computed once for each. Tasks look frequent ones up by themselves.
 """
 
 from __future__ import annotations
@@ -17,129 +17,139 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from forecourt.llm.simhash import LOWER
 from forecourt.llm.tables import table, written
-from forecourt.llm.words import Sums, mix
-
-#: Bytes of context in the tree. Longer beginnings of words are counted apart.
-DEPTH = 5
-#: Words meet by so many first bytes; from there on, their whole beginnings are counted.
-SHARED = 3
-#: A context and next byte must hold this share of all bytes to be in the tree, so that each depth
-#: has at most as many as its inverse. Words of that share of all words are looked up in each task.
-LEAST_SHARE = 2.0 ** -20
+from forecourt.llm.words import mix, small_parts
+
+#: Bytes of context. With the byte that follows they fit one 64-bit number.
+DEPTH = 6
+#: Words and grams of that share of all are looked up in each task; the others are joined.
 COMMON_SHARE = 2.0 ** -17
-_log_gamma = np.frompyfunc(math.lgamma, 1, 1)
+COMMON_GRAM_SHARE = 2.0 ** -22
+#: What comes before a text.
+_LEAD = bytes(DEPTH - 1) + b" "
+
 
+def _words(text: pa.StringScalar) -> list[bytes]:
+    return [*(text.as_buffer().to_pybytes().translate(LOWER).split() if text.is_valid else ()), b""]
 
-def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word, gram, whole) for every byte of each word and its closing space.
 
-    A gram is one number: the byte in its lowest eight bits, above it the bytes before it. The
-    first byte of a word comes after a space, before which there is nothing. ``whole`` has a hash of
-    the word's beginning above the byte instead.
+def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """(text, gram) for every byte of the texts' words and their closing spaces.
+
+    A gram is one number: the byte in its lowest eight bits, above it the bytes before it.
     """
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    text = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.uint64)
-    at = np.arange(1, len(text))
-    begin = np.repeat(np.cumsum(lengths) - lengths, lengths)  # of the space before the word
-    gram = np.zeros(len(at), np.uint64)
-    for back in range(DEPTH + 1):
-        place = at - back
-        gram |= np.where(place >= begin, text[np.maximum(place, 0)], 0) << np.uint64(8 * back)
-    whole = Sums(mix(text + np.uint64(1))).over(begin, at) & ~np.uint64(255) | text[at]
-    return np.repeat(np.arange(len(words)), lengths), gram, whole
+    lines = [_LEAD + b" ".join(words) + b" " for words in texts]
+    size = np.fromiter(map(len, lines), np.int64, len(lines))
+    data = np.frombuffer(b"".join(lines), np.uint8).astype(np.uint64)
+    gram = data.copy()
+    for back in range(1, DEPTH + 1):
+        gram[back:] |= data[:-back] << np.uint64(8 * back)
+    own = np.ones(len(data), bool)
+    own[(np.cumsum(size) - size)[:, None] + np.arange(DEPTH)] = False
+    return np.repeat(np.arange(len(lines)), size - DEPTH), gram[own].view(np.int64)
+
+
+def _log_gamma(x: Column) -> Column:
+    """By Stirling's series, seven steps further up, where it is exact to about ten digits."""
+    x = x.cast("double")
+    y, product = x + 7, x
+    for i in range(1, 7):
+        product = product * (x + i)
+    return ((y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
+            + 1 / (1260 * y * y * y * y * y) - F.log(product))
+
+
+def _log_estimate(zero: Column, one: Column) -> Column:
+    """Krichevsky-Trofimov log probability of a sequence with so many zeros and ones."""
+    return _log_gamma(zero + 0.5) + _log_gamma(one + 0.5) - _log_gamma(zero + one + 1) - math.log(math.pi)
 
 
-def _context(gram: np.ndarray, depth: int) -> np.ndarray:
-    return gram & np.uint64((1 << (8 * depth + 8)) - 1)
+def _tree(counts: DataFrame) -> list[DataFrame]:
+    """The tree's nodes by depth, from ``gram`` and its count ``n``.
 
+    A node is a context, and below it a one and the bits of the next byte that are known. ``chance``
+    is its own estimate that the next bit is a one, ``stop`` the weight of that against longer contexts.
+    """
+    bits = counts.selectExpr("gram", "n", "explode(sequence(0, 7)) AS bit").selectExpr(
+        "(gram & -256L) | shiftright((gram & 255L) | 256L, 8 - bit) AS node", "n",
+        "n * (shiftright(gram, 7 - bit) & 1L) AS one")
+    nodes, levels = bits.groupBy("node").agg(F.sum("n").alias("n"), F.sum("one").alias("one")), []
+    for depth in reversed(range(DEPTH + 1)):
+        if levels:
+            nodes = levels[0].groupBy(_above(depth).alias("node")).agg(
+                F.sum("n").alias("n"), F.sum("one").alias("one"), F.sum("total").alias("below"))
+        nodes = nodes.withColumn("own", _log_estimate(F.col("n") - F.col("one"), F.col("one")))
+        if levels:
+            gap = F.abs(F.col("own") - F.col("below"))
+            total = F.greatest("own", "below") + F.log1p(F.exp(-gap)) - math.log(2)
+            nodes = nodes.withColumn("total", total).withColumn(
+                "stop", F.least(F.lit(1.0), F.exp(F.col("own") - math.log(2) - F.col("total"))))
+        else:
+            nodes = nodes.withColumn("total", F.col("own")).withColumn("stop", F.lit(1.0))
+        levels.insert(0, written(nodes.select(
+            "node", "n", "one", "total", "stop", ((F.col("one") + 0.5) / (F.col("n") + 1)).alias("chance")),
+            "contexts"))
+    return levels
+
+
+def _above(depth: int) -> Column:
+    """The node with so many bytes of this one's context."""
+    return F.col("node").bitwiseAND(F.lit((1 << (8 * depth + 8)) - 1))
+
+
+def _byte_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``gram`` and ``score`` from the chances of a one at each node; rows come sorted by node."""
+
+    def scored(nodes: np.ndarray, one: np.ndarray) -> pa.RecordBatch:
+        one = np.clip(one, 1e-12, 1 - 1e-12)
+        known, total = nodes & 255, np.zeros(len(nodes))
+        for bit in range(1, 8):
+            at = np.flatnonzero(known >> bit == 1)
+            up = np.searchsorted(nodes, nodes[at] & -256 | known[at] >> 1)
+            total[at] = total[up] + np.log10(np.where(known[at] & 1, one[up], 1 - one[up]))
+        last = known >= 128
+        gram = nodes[last] & -256 | known[last] << 1 & 255
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate((gram, gram | 1))),
+             pa.array(np.concatenate([total[last] + np.log10(x[last]) for x in (1 - one, one)]))],
+            ["gram", "score"])
+
+    nodes, one = np.zeros(0, np.int64), np.zeros(0)
+    for batch in batches:
+        nodes = np.concatenate((nodes, batch["node"].to_numpy()))
+        one = np.concatenate((one, batch["chance"].to_numpy()))
+        if len(nodes):
+            whole = np.searchsorted(nodes, nodes[-1] & -256)  # the last context may go on
+            yield scored(nodes[:whole], one[:whole])
+            nodes, one = nodes[whole:], one[whole:]
+    yield scored(nodes, one)
 
-def _nodes(gram: np.ndarray, bit: int) -> np.ndarray:
-    """Context, and the bits of the next byte that come before this one."""
-    known = (gram & np.uint64(255) | np.uint64(256)) >> np.uint64(8 - bit)
-    return (gram >> np.uint64(8)) << np.uint64(8) | known
 
+def gram_scores(counts: DataFrame) -> DataFrame:
+    """Adds ``score``, the log10 probability of a gram's last byte after the others.
 
-def _log_estimate(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
-    """Krichevsky-Trofimov log probability of a sequence with so many zeros and ones."""
-    parts = _log_gamma(zero + 0.5), _log_gamma(one + 0.5), _log_gamma(zero + one + 1)
-    return (parts[0] + parts[1] - parts[2]).astype(float) - math.log(math.pi)
-
-
-def _tally(gram: np.ndarray, n: np.ndarray, bit: int) -> tuple[np.ndarray, ...]:
-    """Distinct nodes at this bit, each gram's place among them, and their zeros and ones."""
-    nodes, place = np.unique(_nodes(gram, bit), return_inverse=True)
-    one = (gram >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-    return nodes, place, *(np.bincount(place, n * (one == b), len(nodes)) for b in (False, True))
-
-
-class ContextTree:
-    """A context tree from the grams and their counts at each depth."""
-
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        self.levels: list[tuple] = []
-        below = None
-        for depth in reversed(range(len(counts))):
-            tallies = [_tally(*counts[depth], bit) for bit in range(8)]
-            nodes, zero, one = (np.concatenate([t[i] for t in tallies]) for i in (0, 2, 3))
-            order = np.argsort(nodes)
-            nodes, zero, one = nodes[order], zero[order], one[order]
-            own = total = _log_estimate(zero, one)
-            stop = np.ones(len(nodes))
-            if below is not None and len(nodes):
-                up = below[0] & np.uint64((1 << (8 * depth + 8)) - 1)
-                parent = np.minimum(np.searchsorted(nodes, up), len(nodes) - 1)
-                held = nodes[parent] == up
-                add = lambda values: np.bincount(parent[held], values[held], len(nodes))
-                # contexts too rare for the tree are one child of their own
-                rest = [np.maximum(x - add(y), 0) for x, y in zip((zero, one), below[1:3])]
-                total = np.logaddexp(own, add(below[3]) + _log_estimate(*rest)) - math.log(2)
-                stop = np.exp(own - math.log(2) - total)
-            below = nodes, zero, one, total
-            self.levels.insert(0, (nodes, (one + 0.5) / (zero + one + 1), stop))
-
-    def ones(self, gram: np.ndarray, bit: int) -> np.ndarray:
-        """Probability that this bit of each gram's byte is a one, after the bits before it.
-
-        Where a context leaves the tree, its deepest node there speaks for what lies below.
-        """
-        found, weight, last = np.zeros(len(gram)), np.ones(len(gram)), np.full(len(gram), 0.5)
-        for depth, (nodes, one, stop) in enumerate(self.levels):
-            if len(nodes):
-                keys = _nodes(_context(gram, depth), bit)
-                place = np.minimum(np.searchsorted(nodes, keys), len(nodes) - 1)
-                at = np.flatnonzero(nodes[place] == keys)
-                place = place[at]
-                last[at] = one[place]
-                found[at] += weight[at] * stop[place] * last[at]
-                weight[at] *= 1 - stop[place]
-        return found + weight * last
-
-
-def word_scores(tree: ContextTree, words: list[bytes], n: np.ndarray) -> np.ndarray:
-    """Log10 probability of each word, given all words with the same first bytes and their counts."""
-    word, gram, whole = grams(words)
-    starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-    long = np.arange(len(word)) - starts[word] >= SHARED
-    score = np.zeros(len(word))
-    for use in (~long, long):
-        keys, first, place = np.unique((whole if use is long else gram)[use], return_index=True,
-                                       return_inverse=True)
-        short, times = gram[use][first], np.bincount(place, n[word[use]], len(keys))
-        total = np.zeros(len(keys))
-        for bit in range(8):
-            chance = np.clip(tree.ones(short, bit), 1e-12, 1 - 1e-12)
-            if use is long:
-                _, node, zero, one = _tally(keys, times, bit)
-                zero, one = zero[node], one[node]
-                chance = (one + chance) / (zero + one + 1)
-            set_ = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-            total += np.log10(np.where(set_, chance, 1 - chance))
-        score[use] = total[place]
-    return np.bincount(word, score, len(words))
+    ``counts`` has each ``gram`` once, with its count ``n`` in the texts to learn from, or 0. Where a
+    context was never met there, the longest one that was speaks for it.
+    """
+    found, weight, last = F.lit(0.0), F.lit(1.0), F.lit(0.5)
+    mixed = None
+    for depth, level in enumerate(_tree(counts)):
+        if mixed is not None:
+            level = level.withColumn("above", _above(depth - 1)).join(mixed, "above")
+            found, weight, last = F.col("found"), F.col("weight"), F.col("last")
+        met = F.col("n") > 0
+        stop = F.when(met, F.col("stop")).otherwise(0.0)
+        mixed = level.select(
+            F.col("node").alias("above"), (found + weight * stop * F.col("chance")).alias("found"),
+            (weight * (1 - stop)).alias("weight"), F.when(met, F.col("chance")).otherwise(last).alias("last"))
+    chances = mixed.select(F.col("above").alias("node"),
+                           (F.col("found") + F.col("weight") * F.col("last")).alias("chance"))
+    scores = (chances.repartition(F.col("node").bitwiseAND(F.lit(-256))).sortWithinPartitions("node")
+              .mapInArrow(_byte_scores, "gram long, score double"))
+    return counts.join(scores, "gram")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +165,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for text, train in zip(batch["text"], batch["train"].to_pylist()):
-            words = [*(text.as_buffer().to_pybytes().translate(LOWER).split() if text.is_valid else ()), b""]
+            words = _words(text)
             counts.update(words if train else dict.fromkeys(words, 0))
             if len(counts) > 500_000:
                 yield rows()
@@ -163,82 +173,83 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each gram occurs in the rows to learn from, and in all."""
     for batch in batches:
-        word, gram, _ = grams(batch["word"].to_pylist())
-        n = batch["n"].to_numpy()[word]
-        for depth in reversed(range(DEPTH + 1)):
-            gram, place = np.unique(_context(gram, depth), return_inverse=True)
-            n = np.bincount(place, n, len(gram)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(gram), depth, np.int32)), pa.array(gram.view(np.int64)), pa.array(n)],
-                ["depth", "gram", "n"])
-
-
-def fit_tree(words: DataFrame) -> ContextTree:
-    """A context tree from ``word`` and its count ``n``; its size has a fixed bound."""
-    found = words.where("n > 0").mapInArrow(_count_grams, "depth int, gram long, n long").groupBy(
-        "depth", "gram").agg(F.sum("n").alias("n"))
-    size = words.agg(F.sum(F.col("n") * (F.length("word") + 1))).first()[0] or 0
-    rows = found.where(F.col("n") >= F.lit(size * LEAST_SHARE)).toPandas().sort_values("gram")
-    return ContextTree([(part["gram"].to_numpy(np.int64).view(np.uint64), part["n"].to_numpy(float))
-                        for part in (rows[rows["depth"] == d] for d in range(DEPTH + 1))])
-
-
-def _score_words(tree):
-    """Adds ``model``, a word's log probability; rows come sorted by their first bytes."""
-
-    def scored(part: pa.RecordBatch) -> pa.RecordBatch:
-        found = word_scores(tree.value, part["word"].to_pylist(), part["n"].to_numpy())
-        return pa.RecordBatch.from_arrays([part["word"], part["n"], pa.array(found.astype(float))],
-                                          ["word", "n", "model"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            batch = batch if rest is None else pa.concat_batches([rest, batch])
-            if len(batch) < 50_000:
-                rest = batch
-                continue
-            last, whole = batch["word"][-1].as_py()[:SHARED], len(batch) - 1
-            while whole and batch["word"][whole - 1].as_py()[:SHARED] == last:
-                whole -= 1
-            if whole:
-                yield scored(batch.slice(0, whole))
-            rest = batch.slice(whole)  # the last first bytes may go on
-        if rest is not None and len(rest):
-            yield scored(rest)
-
-    return run
+        for part in small_parts(batch, most_bytes=8_000_000):
+            text, gram = grams([_words(t) for t in part["text"]])
+            train = part["train"].to_numpy(zero_copy_only=False)[text]
+            for learnt in (True, False):
+                found, seen = np.unique(gram[train == learnt], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), pa.array(seen * learnt), pa.array(seen)], ["gram", "n", "seen"])
+
+
+class Lookup:
+    """Places of 64-bit numbers among distinct ``keys``; the first keys are found fastest."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.slots = keys, []
+        self.shift = np.uint64(62 - max(8, len(keys).bit_length()))
+        left = np.arange(len(keys), dtype=np.int32)[::-1]
+        while len(left):
+            slots = np.full(1 << (64 - int(self.shift)), -1, np.int32)
+            at = self._slot(keys[left], len(self.slots))
+            slots[at] = left  # of those with the same slot, the last one stays
+            left = left[slots[at] != left]
+            self.slots.append(slots)
+
+    def _slot(self, values: np.ndarray, step: int) -> np.ndarray:
+        factor = mix(np.array([step + 1], np.uint64)) | np.uint64(1)
+        return values.view(np.uint64) * factor >> self.shift
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        """-1 for numbers that are no key."""
+        found, left = np.full(len(values), -1, np.int32), np.arange(len(values))
+        for step, slots in enumerate(self.slots):
+            place = slots[self._slot(values[left], step)]
+            hit = (place >= 0) & (self.keys[place] == values[left])
+            found[left[hit]] = place[hit]
+            left = left[~hit & (place >= 0)]  # an empty slot would have taken the key
+        return found
 
 
-def _sum_texts(common):
-    """A row for each text with the sums over its common words, then one for each other word."""
+def _sum_texts(common, common_grams):
+    """A row for each text with the sums over what is common, then one for each other word and gram."""
+    names = ["row_id", "doc_id", "train", "n_tokens", "word", "gram", "known", "base", "model"]
+    lookups = []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, values = common.value
+        keys, scores = common_grams.value
+        if not lookups:
+            lookups.append(Lookup(keys))
         row_id = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                words = [(t.as_buffer().to_pybytes().translate(LOWER).split() if t.is_valid else []) + [b""]
-                         for t in part["text"]]
+            for part in small_parts(batch):
+                words = [_words(t) for t in part["text"]]
                 lengths = np.fromiter(map(len, words), np.int64, len(words))
                 flat = [w for ws in words for w in ws]
                 place = np.fromiter((known.get(w, -1) for w in flat), np.int64, len(flat))
                 text = np.repeat(np.arange(len(part)), lengths)
                 sums = [np.bincount(text[place >= 0], v[place[place >= 0]], len(part)) for v in values]
+                gram_text, gram = grams(words)
+                at = lookups[0](gram)
+                sums.append(np.bincount(gram_text[at >= 0], scores[at[at >= 0]], len(part)))
                 ids = row_id + np.arange(len(part))
-                rare = np.flatnonzero(place < 0)
-                none = pa.nulls(len(rare), pa.float64())
                 row_id += len(part)
-                names = ["row_id", "doc_id", "train", "n_tokens", "word", "known", "base", "model"]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), part["doc_id"], part["train"], pa.array(lengths),
-                     pa.nulls(len(part), pa.binary()), *(pa.array(x.astype(float)) for x in sums)], names)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[text[rare]]), pa.nulls(len(rare), part["doc_id"].type),
-                     pa.nulls(len(rare), pa.bool_()), pa.nulls(len(rare), pa.int64()),
-                     pa.array([flat[i] for i in rare], pa.binary()), none, none, none], names)
+                     pa.nulls(len(part), pa.binary()), pa.nulls(len(part), pa.int64()),
+                     *(pa.array(x.astype(float)) for x in sums)], names)
+                rare, rare_gram = np.flatnonzero(place < 0), at < 0
+                for rows, word, other in (
+                        (text[rare], pa.array([flat[i] for i in rare], pa.binary()), None),
+                        (gram_text[rare_gram], None, pa.array(gram[rare_gram]))):
+                    none = lambda kind: pa.nulls(len(rows), kind)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[rows]), none(part["doc_id"].type), none(pa.bool_()), none(pa.int64()),
+                         none(pa.binary()) if word is None else word, none(pa.int64()) if other is None else other,
+                         *[none(pa.float64())] * 3], names)
     return run
 
 
@@ -256,26 +267,31 @@ def score_texts(docs: DataFrame, train) -> DataFrame:
     counted = docs.select("text", "train").mapInArrow(_count_words, "word binary, n long")
     words = written(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    tree = spark.sparkContext.broadcast(fit_tree(words))
-    words = written(words.repartition(F.substring("word", 1, SHARED)).sortWithinPartitions("word")
-                    .mapInArrow(_score_words(tree), "word binary, n long, model double"), "words")
     likely = words.where(F.col("n") >= F.lit(max(1, tokens * COMMON_SHARE))).toPandas()
     n = likely["n"].to_numpy(float)
     common = spark.sparkContext.broadcast((
-        {bytes(w): i for i, w in enumerate(likely["word"])},
-        [np.ones(len(n)), np.log10(n + 0.1), likely["model"].to_numpy(float)]))
+        {bytes(w): i for i, w in enumerate(likely["word"])}, [np.ones(len(n)), np.log10(n + 0.1)]))
+    counts = docs.select("text", "train").mapInArrow(_count_grams, "gram long, n long, seen long")
+    counts = written(counts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "grams")
+    scores = written(gram_scores(counts).select("gram", "seen", "score"), "grams")
+    size = scores.agg(F.sum("seen")).first()[0] or 0
+    likely = scores.where(F.col("seen") >= F.lit(size * COMMON_GRAM_SHARE)).toPandas().sort_values(
+        "seen", ascending=False)
+    common_grams = spark.sparkContext.broadcast((likely["gram"].to_numpy(np.int64), likely["score"].to_numpy(float)))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sums = written(docs.mapInArrow(_sum_texts(common), (
-        f"row_id long, doc_id {id_type}, train boolean, n_tokens long, word binary, known double, "
+    sums = written(docs.mapInArrow(_sum_texts(common, common_grams), (
+        f"row_id long, doc_id {id_type}, train boolean, n_tokens long, word binary, gram long, known double, "
         "base double, model double")), "scores")
     rare = sums.where("word IS NOT NULL").groupBy("row_id", "word").agg(F.count("*").alias("times"))
     rare = rare.join(words, "word").groupBy("row_id").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10(F.col("n") + 0.1)).alias("rare_base"),
-        F.sum(F.col("times") * F.col("model")).alias("rare_model"))
+        F.sum(F.col("times") * F.log10(F.col("n") + 0.1)).alias("rare_base"))
+    rare_grams = sums.where("gram IS NOT NULL").select("row_id", "gram").join(scores, "gram").groupBy(
+        "row_id").agg(F.sum("score").alias("rare_model"))
     part = lambda name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))
     smoothed = math.log10(tokens + 0.1 * (distinct + 1))
-    return sums.where("word IS NULL").drop("word").join(rare, "row_id", "left").select(
+    texts = sums.where("word IS NULL AND gram IS NULL").drop("word", "gram")
+    return texts.join(rare, "row_id", "left").join(rare_grams, "row_id", "left").select(
         "doc_id", "train", "n_tokens", part("known").cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (part("base") - F.col("n_tokens") * smoothed).alias("base_score"), part("model").alias("score"))
