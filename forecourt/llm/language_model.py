@@ -52,21 +52,32 @@ def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lines)), size - DEPTH), gram[own].view(np.int64)
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """By Stirling's series, seven steps further up, where it is exact to about ten digits."""
-    x = x.cast("double")
-    y, product = x + 7, x
-    for i in range(1, 7):
-        product = product * (x + i)
-    return ((y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
-            + 1 / (1260 * y * y * y * y * y) - F.log(product))
+    y = x + 7
+    return ((y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y ** 3)
+            + 1 / (1260 * y ** 5) - np.log(math.prod(x + i for i in range(7))))
 
 
-def _log_estimate(zero: Column, one: Column) -> Column:
+def _log_estimate(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
     """Krichevsky-Trofimov log probability of a sequence with so many zeros and ones."""
     return _log_gamma(zero + 0.5) + _log_gamma(one + 0.5) - _log_gamma(zero + one + 1) - math.log(math.pi)
 
 
+def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds what a node's estimates are worth; ``below`` is that of longer contexts, if there are any."""
+    for batch in batches:
+        n, one = (batch[c].to_numpy().astype(float) for c in ("n", "one"))
+        own = total = _log_estimate(n - one, one)
+        stop = np.ones(len(n))
+        if not batch["below"].null_count:
+            total = np.logaddexp(own, batch["below"].to_numpy()) - math.log(2)
+            stop = np.exp(own - math.log(2) - total)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch[c] for c in ("node", "n", "one")), *map(pa.array, (total, stop, (one + 0.5) / (n + 1)))],
+            ["node", "n", "one", "total", "stop", "chance"])
+
+
 def _tree(counts: DataFrame) -> list[DataFrame]:
     """The tree's nodes by depth, from ``gram`` and its count ``n``.
 
@@ -76,22 +87,14 @@ def _tree(counts: DataFrame) -> list[DataFrame]:
     bits = counts.selectExpr("gram", "n", "explode(sequence(0, 7)) AS bit").selectExpr(
         "(gram & -256L) | shiftright((gram & 255L) | 256L, 8 - bit) AS node", "n",
         "n * (shiftright(gram, 7 - bit) & 1L) AS one")
-    nodes, levels = bits.groupBy("node").agg(F.sum("n").alias("n"), F.sum("one").alias("one")), []
+    nodes, levels = bits.withColumn("total", F.lit(None).cast("double")), []
     for depth in reversed(range(DEPTH + 1)):
         if levels:
-            nodes = levels[0].groupBy(_above(depth).alias("node")).agg(
-                F.sum("n").alias("n"), F.sum("one").alias("one"), F.sum("total").alias("below"))
-        nodes = nodes.withColumn("own", _log_estimate(F.col("n") - F.col("one"), F.col("one")))
-        if levels:
-            gap = F.abs(F.col("own") - F.col("below"))
-            total = F.greatest("own", "below") + F.log1p(F.exp(-gap)) - math.log(2)
-            nodes = nodes.withColumn("total", total).withColumn(
-                "stop", F.least(F.lit(1.0), F.exp(F.col("own") - math.log(2) - F.col("total"))))
-        else:
-            nodes = nodes.withColumn("total", F.col("own")).withColumn("stop", F.lit(1.0))
-        levels.insert(0, written(nodes.select(
-            "node", "n", "one", "total", "stop", ((F.col("one") + 0.5) / (F.col("n") + 1)).alias("chance")),
-            "contexts"))
+            nodes = levels[0].withColumn("node", _above(depth))
+        nodes = nodes.groupBy("node").agg(
+            F.sum("n").alias("n"), F.sum("one").alias("one"), F.sum("total").alias("below"))
+        levels.insert(0, written(nodes.mapInArrow(
+            _weigh, "node long, n long, one long, total double, stop double, chance double"), "contexts"))
     return levels
 
 
