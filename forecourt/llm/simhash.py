@@ -57,11 +57,14 @@ def _variants(radius: int) -> list[tuple[int, int]]:
 
     Two fingerprints that differ in up to ``radius`` bits differ in at least one of ``radius``
     equal parts of the word, if at all. Without that part they are at most ``radius - 1`` apart, so
-    variants within half of that distance of each meet in the middle.
+    variants within half of that distance of each meet in the middle. For one bit there are two
+    parts; for none the whole fingerprint is the only variant.
     """
     import itertools
 
-    parts = np.array_split(np.arange(64), max(1, radius))
+    if not radius:
+        return [((1 << 64) - 1, 0)]
+    parts = np.array_split(np.arange(64), max(2, radius))
     half = radius // 2 if radius > 1 else 0
     found = []
     for part in parts:
