@@ -1,10 +1,11 @@
 """Packing token ids into training sequences of a fixed length, by the harmonic rule.
 
-A document is cut into pieces whose lengths are the sequence length divided by 1, 2, 4, 8 and so
-on. Pieces of the class ``length / k`` fill a sequence with exactly ``k`` of them, so full
-sequences hold no padding. Each task fills the sequences of its own documents: there is no
-shuffle, and one source or one long document holds up no other task. At a task's end the last,
-open sequence of each class is split into sequences of a power of two, which need no padding.
+A document first fills whole sequences. What remains belongs to the class ``k`` if ``k`` such
+remainders, but not ``k + 1``, fit into a sequence, and every sequence of that class takes exactly ``k``
+of them. The gap left then is filled from the next document, so that full sequences hold no padding.
+Each task fills the sequences of its own documents: there is no shuffle, and one source or one long
+document holds up no other task. What is open at a task's end is joined, and its last part is cut into
+sequences of a power of two, which need no padding.
 """
 
 from __future__ import annotations
@@ -43,20 +44,28 @@ class WordIds:
         self.merges = Merges(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
 
+    def _pieces(self, word: bytes) -> list[bytes] | None:
+        """What the vocabulary merges on its own; none for words that only the library can split."""
+        if word.isalpha():  # ASCII letters, as most words
+            return [word.lower()]
+        if word[:-1].isalpha() and word[-1:] in (b".", b","):
+            return [word[:-1].lower(), word[-1:]]
+        text = word.decode("utf-8", "replace")
+        if UNCOMMON.search(text):
+            return None
+        return [p.encode() for p in PIECES.findall(unicodedata.normalize("NFC", text).lower())]
+
     def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        rare = {i for i, t in enumerate(texts) if UNCOMMON.search(t)}
-        pieces = [[] if i in rare else
-                  [p.encode() for p in PIECES.findall(unicodedata.normalize("NFC", t).lower())]
-                  for i, t in enumerate(texts)]
-        ids, lengths = self.merges.encode([p for ps in pieces for p in ps])
+        pieces = list(map(self._pieces, words))
+        ids, lengths = self.merges.encode([p for ps in pieces if ps for p in ps])
         packed = ids.astype("<u4").tobytes()
-        ends = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum([0, *map(len, pieces)])] * 4
-        ends = ends.tolist()
+        counts = np.cumsum([0, *(len(ps) if ps else 0 for ps in pieces)])
+        ends = (np.concatenate(([0], np.cumsum(lengths)))[counts] * 4).tolist()
         self.known.update((w, packed[a:b]) for w, a, b in zip(words, ends, ends[1:]))
-        for i in rare:
-            found = self.tokenizer.encode(texts[i], add_special_tokens=False).ids
-            self.known[words[i]] = np.array(found, "<u4").tobytes()
+        for word, found in zip(words, pieces):
+            if found is None:
+                ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+                self.known[word] = np.array(ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text. Words not known yet are encoded in one batch."""
@@ -69,21 +78,47 @@ class WordIds:
 
 
 class Packer:
-    """Deals pieces of ``capacity / k`` ids into sequences of ``k`` pieces."""
+    """Deals remainders of documents into sequences by how many of them fit."""
 
-    def __init__(self, capacity: int, first_id: int):
-        self.capacity, self.next_id, self.open, self.rows = capacity, first_id, {}, []
+    def __init__(self, capacity: int, first_id: int, classes: int = 64):
+        self.capacity, self.classes, self.next_id = capacity, classes, first_id
+        self.open: dict[int, list] = {}
+        self.gap: list = []  # a sequence that took all its remainders but is not full
+        self.rows: list = []
 
     def add(self, doc_id, ids: bytes) -> None:
-        total, start = len(ids) // 4, 0
-        while start < total:
-            size = min(self.capacity, 1 << ((total - start).bit_length() - 1))
-            held = self.open.setdefault(size, [])
-            held.append((doc_id, start, size, ids[4 * start:4 * (start + size)], total))
-            if len(held) * size == self.capacity:
-                self._close(held)
-                self.open[size] = []
-            start += size
+        total = len(ids) // 4
+        start = self._fill_gap(doc_id, ids, total) if self.gap else 0
+        while total - start >= self.capacity:
+            self._close([self._piece(doc_id, ids, total, start, self.capacity)])
+            start += self.capacity
+        if start < total:
+            size = total - start
+            fit = min(self.capacity // size, self.classes)
+            held = self.open.setdefault(fit, [])
+            held.append(self._piece(doc_id, ids, total, start, size))
+            # the last class holds all shorter remainders: its sequences take them while they fit
+            if len(held) >= fit and (fit < self.classes
+                                     or sum(p[2] for p in held) > self.capacity - self.capacity // fit):
+                self.open[fit] = []
+                self._leave_gap(held)
+
+    @staticmethod
+    def _piece(doc_id, ids: bytes, total: int, start: int, size: int) -> tuple:
+        return doc_id, start, size, ids[4 * start:4 * (start + size)], total
+
+    def _leave_gap(self, held: list) -> None:
+        if sum(p[2] for p in held) == self.capacity:
+            self._close(held)
+        else:
+            self.gap = held
+
+    def _fill_gap(self, doc_id, ids: bytes, total: int) -> int:
+        held, self.gap = self.gap, []
+        size = min(total, self.capacity - sum(p[2] for p in held))
+        held.append(self._piece(doc_id, ids, total, 0, size))
+        self._leave_gap(held)
+        return size
 
     def _close(self, pieces: list) -> None:
         at = 0
@@ -93,12 +128,22 @@ class Packer:
         self.next_id += 1
 
     def finish(self) -> None:
-        for held in self.open.values():
-            while held:
-                n = 1 << (len(held).bit_length() - 1)
-                self._close(held[:n])
-                held = held[n:]
-        self.open = {}
+        """Joins what is open into full sequences, then into ever shorter powers of two."""
+        pieces = [*self.gap, *(p for held in self.open.values() for p in held)][::-1]
+        left = sum(p[2] for p in pieces)
+        while left:
+            room = size = min(self.capacity, 1 << (left.bit_length() - 1))
+            held = []
+            while room:
+                doc_id, start, length, ids, total = pieces.pop()
+                if length > room:
+                    pieces.append((doc_id, start + room, length - room, ids[4 * room:], total))
+                    length, ids = room, ids[:4 * room]
+                held.append((doc_id, start, length, ids, total))
+                room -= length
+            self._close(held)
+            left -= size
+        self.open, self.gap = {}, []
 
 
 _encoders: dict[int, WordIds] = {}
@@ -110,7 +155,7 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int
     ``capacity`` is a power of two. Every document's ids end with ``end_id``; a null or empty
     text holds that id alone. ``ids`` is binary, little-endian unsigned 32-bit. Repeated rows are
     packed as often as they occur. A task holds one batch of texts and at most one open sequence
-    of each length.
+    of each class.
     """
     if capacity & (capacity - 1):
         raise ValueError(f"capacity must be a power of two, not {capacity}")

@@ -50,16 +50,6 @@ def _texts_of(words: Words, at: np.ndarray) -> np.ndarray:
     return np.searchsorted(words.bounds, at, "right") - 1
 
 
-def _sample_stems(texts: list[str]) -> Iterator[tuple]:
-    """Words, then word, length, hash and text of the stems, for a few texts at a time."""
-    first = 0
-    for part in small_parts(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])):
-        words = Words(part["text"], _NO_LETTER)
-        word, length, stem = _every_stem(words)
-        yield words, word, length, stem, _texts_of(words, word) + first
-        first += len(part)
-
-
 def _once(stem: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Places of the distinct pairs."""
     order = np.lexsort((text, stem))
@@ -67,61 +57,84 @@ def _once(stem: np.ndarray, text: np.ndarray) -> np.ndarray:
     return order[np.append(True, (stem[1:] != stem[:-1]) | (text[1:] != text[:-1]))[:len(stem)]]
 
 
-def find_stems(texts: list[str], toxic: np.ndarray, most: int = 96) -> list[bytes]:
+def _known(stem: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Places of the stems that a sorted array holds."""
+    if not len(known):
+        return np.zeros(0, np.int64)
+    return np.flatnonzero(known[np.minimum(np.searchsorted(known, stem), len(known) - 1)] == stem)
+
+
+def _count_stems(known: np.ndarray | None = None):
+    """In how many texts each stem occurs, or each of the known ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in small_parts(batch):
+                words = Words(part["text"], _NO_LETTER)
+                word, _, stem = _every_stem(words)
+                if known is not None:
+                    at = _known(stem, known)
+                    word, stem = word[at], stem[at]
+                found, n = np.unique(stem[_once(stem, _texts_of(words, word))], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["stem", "n"])
+    return run
+
+
+def _spell_stems(known: np.ndarray):
+    """The texts that hold each known stem, and how it is spelt there; a whole word ends with a space."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in small_parts(batch):
+                words = Words(part["text"], _NO_LETTER)
+                word, length, stem = _every_stem(words)
+                at = _known(stem, known)
+                text = _texts_of(words, word[at])
+                use = _once(stem[at], text)
+                start = words.starts[word[at[use]]]
+                end = np.where(length[at[use]] > 0, start + length[at[use]], words.ends[word[at[use]]])
+                spelt = [words.data[a:b].tobytes().lower() + (b"" if n else b" ")
+                         for a, b, n in zip(start, end, length[at[use]])]
+                yield pa.RecordBatch.from_arrays(
+                    [part["row"].take(pa.array(text[use])), pa.array(spelt, pa.binary())], ["row", "stem"])
+    return run
+
+
+def find_stems(sample: DataFrame, most: int = 96) -> list[bytes]:
     """Word beginnings and whole words that tell toxic from clean texts, the most telling first.
 
-    Beginnings have any length, for words may part ways late; a whole word ends with a space. Each
-    step takes the one found in most toxic texts that have fewer than two yet, among those that
-    clean texts have next to never. It must be the first in at least three texts and 1.5 % of the
-    toxic ones, or occur in five times as many.
+    ``sample`` has a text's number ``row``, its ``text`` and whether it is ``toxic``. Beginnings have
+    any length, for words may part ways late; a whole word ends with a space. Each step takes the one
+    found in most toxic texts that have fewer than two yet, among those that clean texts have next to
+    never. It must be the first in at least three texts and 1.5 % of the toxic ones, or occur in five
+    times as many. Only stems that pass these counts leave the tasks, never texts.
     """
-    toxic_texts = [t for t, is_toxic in zip(texts, toxic) if is_toxic]
-    clean_texts = [t for t, is_toxic in zip(texts, toxic) if not is_toxic]
-    pairs = []
-    for _, _, _, stem, text in _sample_stems(toxic_texts):
-        use = _once(stem, text)
-        pairs.append((stem[use], text[use].astype(np.int32)))
-    if not pairs:
-        return []
-    stem, text = (np.concatenate(x) for x in zip(*pairs))
-    least = max(3, int(0.015 * len(toxic_texts)))
-    found, count = np.unique(stem, return_counts=True)
-    found, count = found[count >= least], count[count >= least]
-    if not len(found):
-        return []
+    toxic_texts, clean_texts = sample.where("toxic"), sample.where("NOT toxic")
+    n_toxic, n_clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    least = max(3, int(0.015 * n_toxic))
 
-    def known(stem: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        place = np.minimum(np.searchsorted(found, stem), len(found) - 1)
-        at = np.flatnonzero(found[place] == stem)
-        return at, place[at]
+    def counts(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
+        found = texts.select("text").mapInArrow(_count_stems(known), "stem long, n long")
+        return found.groupBy("stem").agg(F.sum("n").alias("n"))
 
+    common = counts(toxic_texts).where(F.col("n") >= least).toPandas()
+    found, count = common["stem"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy()
+    order = np.argsort(found)
+    found, count = found[order], count[order]
+    seen = counts(clean_texts, found).toPandas()
     clean = np.zeros(len(found), np.int64)
-    for _, _, _, other, where in _sample_stems(clean_texts):
-        at, place = known(other)
-        clean += np.bincount(place[_once(place, where[at])], minlength=len(found))
-    telling = clean * len(toxic_texts) <= 0.01 * count * max(1, len(clean_texts))
-    found = found[telling]
-    if not len(found):
+    clean[np.searchsorted(found, seen["stem"].to_numpy(np.int64).view(np.uint64))] = seen["n"]
+    telling = found[clean * n_toxic <= 0.01 * count * max(1, n_clean)]
+    pairs = toxic_texts.select("row", "text").mapInArrow(_spell_stems(telling), "row long, stem binary").toPandas()
+    if pairs.empty:
         return []
-    spelt = np.full(len(found), None, object)
-    for words, word, length, other, _ in _sample_stems(toxic_texts):
-        at, place = known(other)
-        _, first = np.unique(place, return_index=True)
-        for i, k in zip(place[first], at[first]):
-            start = words.starts[word[k]]
-            end = start + length[k] if length[k] else words.ends[word[k]]
-            spelt[i] = words.data[start:end].tobytes().lower() + (b"" if length[k] else b" ")
-    ranks = np.array(sorted(range(len(found)), key=lambda i: (len(spelt[i]), spelt[i])))
-    found, spelt = found[ranks], spelt[ranks]
-    order = np.argsort(found)
-    at = np.minimum(np.searchsorted(found[order], stem), len(found) - 1)
-    use = found[order][at] == stem
-    place, text = order[at[use]], text[use]
-    chosen, held = [], np.zeros(len(toxic_texts), np.int64)
-    common = np.bincount(place, minlength=len(found)) >= 5 * least
+    spelt = sorted({bytes(s) for s in pairs["stem"]}, key=lambda s: (len(s), s))
+    rank = {s: i for i, s in enumerate(spelt)}
+    place = np.array([rank[bytes(s)] for s in pairs["stem"]])
+    _, text = np.unique(pairs["row"], return_inverse=True)
+    chosen, held = [], np.zeros(text.max() + 1, np.int64)
+    common = np.bincount(place, minlength=len(spelt)) >= 5 * least
     while len(chosen) < most and len(place):
-        count = np.bincount(place, minlength=len(found))
-        fresh = np.bincount(place[held[text] == 0], minlength=len(found))
+        count = np.bincount(place, minlength=len(spelt))
+        fresh = np.bincount(place[held[text] == 0], minlength=len(spelt))
         count[(fresh < least) & ~common] = 0
         if not count.any():
             break
@@ -231,8 +244,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_sample: int = 2000,
     sample = (labels.where("toxic = 1").orderBy(draw).limit(toxic_sample)
               .union(labels.where("toxic = 0").orderBy(draw).limit(clean_sample)))
     texts = (docs.join(F.broadcast(sample), docs["doc_id"] == sample["labelled_id"])
-             .where("text IS NOT NULL").select("text", "toxic").toPandas().drop_duplicates("text"))
-    stems = find_stems(texts["text"].tolist(), texts["toxic"].to_numpy(bool))
+             .where("text IS NOT NULL").groupBy("text").agg((F.max("toxic") == 1).alias("toxic")))
+    stems = find_stems(written(texts.withColumn("row", F.xxhash64("text")), "toxic-sample"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     voted = written(docs.mapInArrow(_vote(stems), f"doc_id {id_type}, votes long"), "votes")
     # at most one row for each of 65,536 combinations of votes
