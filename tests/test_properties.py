@@ -298,17 +298,17 @@ def test_nightly_batch_rerun_after_a_stop(spark, small_dir, monkeypatch):
     want = batch.nightly_dealer_batch(spark, small_dir, clean_target, as_of).collect()
 
     target = tempfile.mkdtemp(prefix="nightly-stopped-")
-    real = batch.sales.apply_sales
+    real = batch.sales.apply_sales_to_cars
 
     def stop(*args, **kwargs):
         raise RuntimeError("stopped between the listing and the sale step")
 
-    monkeypatch.setattr(batch.sales, "apply_sales", stop)
+    monkeypatch.setattr(batch.sales, "apply_sales_to_cars", stop)
     with pytest.raises(RuntimeError):
         batch.nightly_dealer_batch(spark, small_dir, target, as_of)
     assert not os.path.exists(f"{target}/_FINISHED")
     assert read_table(spark, small_dir, "car_sales").count() > 0
-    monkeypatch.setattr(batch.sales, "apply_sales", real)
+    monkeypatch.setattr(batch.sales, "apply_sales_to_cars", real)
     got = batch.nightly_dealer_batch(spark, small_dir, target, as_of).collect()
     assert got == want
     for table in ("car_sales", "listing_rejects", "sale_rejects"):
@@ -323,7 +323,7 @@ def test_a_stopped_rerun_leaves_the_finished_tables(spark, small_dir, monkeypatc
     batch.run_nightly_batch(spark, small_dir, target, as_of)
     kept = batch.latest_run(spark, target)
     rows = spark.read.parquet(f"{kept}/car_sales").count()
-    monkeypatch.setattr(batch.sales, "apply_sales", lambda *a: 1 / 0)
+    monkeypatch.setattr(batch.sales, "apply_sales_to_cars", lambda *a: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         batch.run_nightly_batch(spark, small_dir, target, as_of)
     assert batch.latest_run(spark, target) == kept
