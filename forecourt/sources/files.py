@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forecourt.session import stored
 from forecourt.tables import SCHEMAS, table_path
 
 DEALER_TABLES = ["car_makes", "car_models", "salespeople", "buyers", "car_sales",
@@ -67,6 +68,24 @@ def load_dealer_tables(spark: SparkSession, folder: str, target: str,
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
+def _car_csv(spark: SparkSession, schema: T.StructType, header: bool, multi_line: bool):
+    return (spark.read.schema(schema)
+            .option("header", header)
+            .option("enforceSchema", False)
+            .option("dateFormat", "d/M/yyyy")
+            .option("multiLine", multi_line)
+            .option("escape", '"')
+            .option("emptyValue", _QUOTED_EMPTY)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False))
+
+
+def _car_columns() -> list[F.Column]:
+    return [F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in SCHEMAS["car_sales"].fields]
+
+
 def read_car_sales_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Comma-separated car rows with a header and day-first ``d/M/yyyy`` sale dates.
 
@@ -75,22 +94,37 @@ def read_car_sales_csv(spark: SparkSession, path: str, multi_line: bool = False)
     Read with the declared car schema (no inference); an empty field is NULL
     while a quoted empty field (``""``) is empty text;
     a header that names other columns, or a malformed line, fails the read.
+    ``read_damaged_car_sales_csv`` sets malformed lines aside instead.
+    """
+    return (_car_csv(spark, SCHEMAS["car_sales"], True, multi_line).option("mode", "FAILFAST")
+            .csv(path).select(*_car_columns()))
+
+
+def read_damaged_car_sales_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """As ``read_car_sales_csv``, but a broken line becomes a row of its own in ``bad_line``.
+
+    A line is broken if it has too few or too many fields, or if a field is no value of its
+    column's type.  Its text is kept unchanged, without the line end, and its car columns are NULL;
+    ``bad_line`` is NULL for all good rows.
     """
-    raw = (spark.read.schema(SCHEMAS["car_sales"])
-           .option("header", True)
-           .option("enforceSchema", False)
-           .option("dateFormat", "d/M/yyyy")
-           .option("mode", "FAILFAST")
-           .option("multiLine", multi_line)
-           .option("escape", '"')
-           .option("emptyValue", _QUOTED_EMPTY)
-           .option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    return raw.select(*[
-        F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in SCHEMAS["car_sales"].fields])
+    schema = T.StructType([*SCHEMAS["car_sales"].fields, T.StructField("bad_line", T.StringType())])
+    rows = (_car_csv(spark, schema, header, False).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "bad_line")
+            .option("columnPruning", False)  # a line is judged by all of its fields, whatever is read later
+            .csv(path))
+    good = F.col("bad_line").isNull()
+    return rows.select(*_car_columns(), "bad_line").select(
+        *[F.when(good, F.col(c)).alias(c) for c in SCHEMAS["car_sales"].fieldNames()], "bad_line")
+
+
+def load_damaged_csv(spark: SparkSession, path: str, target: str, header: bool = True) -> DataFrame:
+    """Load a car export with broken lines: ``target/car_sales`` gets the good rows, ``target/rejects``
+    the broken lines.  The text is parsed once; returns all its lines as read."""
+    lines = stored(read_damaged_car_sales_csv(spark, path, header), "csv-lines")
+    good = F.col("bad_line").isNull()
+    lines.filter(good).drop("bad_line").write.parquet(f"{target.rstrip('/')}/car_sales")
+    lines.filter(~good).select("bad_line").write.parquet(f"{target.rstrip('/')}/rejects")
+    return lines
 
 
 def write_car_sales_csv(cars: DataFrame, path: str) -> None:
