@@ -104,7 +104,7 @@ def _distances(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def source_divergence(docs: DataFrame, least_docs: int = 30, top_terms: int = 50,
-                      shard_cells: int = 2_000_000) -> DataFrame:
+                      shard_cells: int = 100_000) -> DataFrame:
     """For each language and source: distances to its other sources, and its most overused terms.
 
     Rows with ``part`` = ``pair`` hold in ``item`` another source of the language and in ``value``
@@ -124,7 +124,8 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top_terms: int = 50
     langs = terms.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("terms"))
     sizes = groups.groupBy("lang").agg(F.count("*").alias("sources")).join(langs, "lang", "left").select(
         "lang", "lang_total", F.coalesce("terms", F.lit(0)).alias("terms"),
-        F.greatest(F.lit(1), F.ceil(F.col("sources") * F.col("terms") / shard_cells)).alias("shards"))
+        F.greatest(F.lit(1), F.ceil(F.col("sources") * F.col("terms") / F.greatest(
+            F.lit(shard_cells), F.least(F.col("sources") * F.col("sources"), F.lit(40 * shard_cells))))).alias("shards"))
     groups = groups.join(sizes, "lang")
     used = used.join(groups, ["lang", "source"]).withColumn("p", share(F.col("n"), F.col("total"), F.col("terms")))
 
