@@ -72,15 +72,20 @@ def check_not_null(t: Tables) -> DataFrame:
 
 
 def check_foreign_keys(t: Tables) -> DataFrame:
-    """Non-null references without an exactly equal parent key."""
-    parts = []
+    """Non-null references without an exactly equal parent key.
+
+    Every table is read once: its rows give the references they hold and the keys they offer.  Both
+    meet in one aggregation, combined before the shuffle, so a frequent reference costs no more.
+    """
+    offered: dict[str, list[Column]] = {}
     for child, col, parent, key in FOREIGN_KEYS:
-        refs = (t[child].filter(F.col(col).isNotNull())
-                .groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("rows")))
-        keys = t[parent].select(F.col(key).alias("value")).filter(F.col("value").isNotNull()).distinct()
-        parts.append(refs.join(keys, "value", "left_anti")
-                     .select(F.lit(f"{child}.{col}").alias("relation"), "value", "rows"))
-    return _union(parts)
+        for table, c, rows in ((child, col, 1), (parent, key, 0)):
+            offered.setdefault(table, []).append(F.when(F.col(c).isNotNull(), F.struct(
+                F.lit(f"{child}.{col}").alias("relation"), F.col(c).alias("value"),
+                F.lit(rows).cast("bigint").alias("rows"), F.lit(rows == 0).alias("is_key"))))
+    values = _union([t[table].select(F.inline(F.array_compact(F.array(*tags)))) for table, tags in offered.items()])
+    return (values.groupBy("relation", "value").agg(F.sum("rows").alias("rows"), F.bool_or("is_key").alias("known"))
+            .filter(~F.col("known")).drop("known").select("relation", "value", "rows"))
 
 
 def _year_outside(as_of: _dt.date) -> Column:
@@ -95,14 +100,15 @@ def check_built_year(cars: DataFrame, as_of: _dt.date) -> DataFrame:
 
 
 def check_type_limits(t: Tables) -> DataFrame:
-    """Distinct text values longer than their column's declared length."""
+    """Distinct text values longer than their column's declared length: one scan per table."""
     parts = []
     for table, limits in TEXT_LIMITS.items():
-        for col, n in limits.items():
-            parts.append(
-                t[table].select(F.col(col).alias("value")).filter(F.length("value") > n).distinct()
-                .select(F.lit(table).alias("table"), F.lit(col).alias("column"), "value",
-                        F.length("value").cast("int").alias("length")))
+        too_long = [F.when(F.length(c) > n, F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))
+                    for c, n in limits.items()]
+        # each row gives its violations as an array, mostly an empty one
+        found = t[table].select(F.inline(F.array_compact(F.array(*too_long)))).distinct()
+        parts.append(found.select(F.lit(table).alias("table"), "column", "value",
+                                  F.length("value").cast("int").alias("length")))
     return _union(parts)
 
 
