@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from forecourt.llm.tables import table, written
+from forecourt.llm.tables import table, unused_name, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: A source's documents are numbered in groups of like size, each dealt over this many parts, so
@@ -100,10 +100,11 @@ def mix(docs: DataFrame, **options) -> DataFrame:
 
     Options are those of ``sample_copies``. Rows that share an id are taken alike.
     """
-    taken = sample_copies(docs, **options).groupBy(F.col("doc_id").alias("taken_id")).agg(
-        F.max("copies").alias("taken_copies")).where("taken_copies > 0")
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-            .withColumn("taken_copies", F.explode(F.sequence(F.lit(1), F.col("taken_copies"))))
+    taken_id, copies = unused_name("taken_id", docs), unused_name("taken_copies", docs)
+    taken = sample_copies(docs, **options).groupBy(F.col("doc_id").alias(taken_id)).agg(
+        F.max("copies").alias(copies)).where(F.col(copies) > 0)
+    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken[taken_id]))
+            .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
             .select(*[docs[c] for c in docs.columns]))
 
 

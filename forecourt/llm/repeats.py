@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from forecourt.llm.tables import table, written
+from forecourt.llm.tables import table, unused_name, written
 from forecourt.llm.words import Sums, Words, mix, small_parts
 
 #: After one round of runs and two of pairs, a symbol holds up to LONGEST words and depends on up to
@@ -153,13 +153,13 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def _cut(window: int, names: list[str]):
-    """Take the words covered by the windows in ``ranges`` out of each text."""
+    """Take the words covered by the windows in the last column out of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_parts(batch):
                 found = Words(part["text"])
-                held = part["ranges"]
+                held = part.column(len(names))
                 counts = np.diff(held.offsets.to_numpy())
                 text = np.repeat(np.arange(len(part)), counts)
                 first, last = (held.flatten().field(i).to_numpy() for i in range(2))
@@ -198,13 +198,14 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     text stays null and has no words; a document with a null id is kept whole. Rows with one
     ``doc_id`` are copies, and never count as earlier than each other.
     """
-    names = [c for c in docs.columns if c not in ("n_words", "n_removed", "ranges", "ranged_id")]
-    ranges = (repeated_windows(docs, window).groupBy(F.col("doc_id").alias("ranged_id"))
-              .agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
+    names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    ranged_id, held = unused_name("ranged_id", docs), unused_name("ranges", docs)
+    ranges = (repeated_windows(docs, window).groupBy(F.col("doc_id").alias(ranged_id))
+              .agg(F.collect_list(F.struct("first", "last")).alias(held)))
     docs = docs.select(*names)
     none = F.array().cast("array<struct<first:int,last:int>>")
-    joined = docs.join(ranges, docs["doc_id"] == ranges["ranged_id"], "left").select(
-        *[docs[c] for c in names], F.coalesce("ranges", none).alias("ranges"))
+    joined = docs.join(ranges, docs["doc_id"] == ranges[ranged_id], "left").select(
+        *[docs[c] for c in names], F.coalesce(held, none).alias(held))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return joined.mapInArrow(_cut(window, names), f"{schema}, n_words long, n_removed long")
 

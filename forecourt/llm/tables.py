@@ -11,6 +11,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def unused_name(name: str, frame: DataFrame) -> str:
+    """``name``, made longer until no column of the frame has it in any case."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def written(frame: DataFrame, label: str) -> DataFrame:
     """The frame's rows, computed once and read back from a new shared folder.
 
