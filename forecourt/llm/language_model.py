@@ -3,9 +3,10 @@
 A text is a sequence of lower-case words, each closed by a space, and an empty word at its end.
 Each bit of a byte is predicted in the context of the bytes before it: none, one and so on up to
 ``DEPTH``, also across the ends of words. At every depth there is a Krichevsky-Trofimov estimate,
-and weights from how well each did mix them. All contexts are rows of distributed tables, each with
-at most 256 rows below it, so the model grows with the corpus. A byte's probability depends on its
-context alone, and is computed once for each. Tasks look frequent ones up by themselves.
+and weights from how well each did mix them. The counts of all contexts are kept in a distributed
+table, so the model grows with the corpus. Tasks that hold all counts of a context build the part of
+the tree below it, and exchange only its upper nodes. A byte's probability depends on its context
+alone, and is computed once for each. Tasks look frequent ones up by themselves.
 """
 
 from __future__ import annotations
@@ -25,9 +26,12 @@ from forecourt.llm.words import mix, small_parts
 
 #: Bytes of context. With the byte that follows they fit one 64-bit number.
 DEPTH = 6
-#: Words and grams of that share of all are looked up in each task; the others are joined.
+#: Contexts of up to so many bytes are rows of tables; longer ones are computed where they are needed.
+UPPER = 3
+#: Words of that share of all, and so many of the most frequent grams, are looked up in each task;
+#: the others are joined.
 COMMON_SHARE = 2.0 ** -17
-COMMON_GRAM_SHARE = 2.0 ** -22
+COMMON_GRAMS = 2 ** 21
 #: What comes before a text.
 _LEAD = bytes(DEPTH - 1) + b" "
 
@@ -64,94 +68,159 @@ def _log_estimate(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
     return _log_gamma(zero + 0.5) + _log_gamma(one + 0.5) - _log_gamma(zero + one + 1) - math.log(math.pi)
 
 
+def _weighed(n: np.ndarray, one: np.ndarray, below: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """What nodes' estimates are worth, from ``n`` bits of which so many were a one.
+
+    That is the log probability of these bits, the weight of the node's own estimate against longer
+    contexts, and that estimate that the next bit is a one. ``below`` is the log probability by the
+    longer contexts, if there are any. A node without bits leaves all weight to them.
+    """
+    own = total = _log_estimate(n - one, one)
+    stop = np.ones(len(n))
+    if below is not None:
+        total = np.logaddexp(own, below) - math.log(2)
+        stop = np.exp(own - math.log(2) - total)
+    return total, np.where(n > 0, stop, 0), (one + 0.5) / (n + 1)
+
+
+class Subtree:
+    """The nodes of the longest contexts, more than ``UPPER`` bytes, for some grams with their counts.
+
+    A node is a context, and below it a one and the bits of the next byte that are known. Every
+    gram that shares its last ``UPPER + 1`` bytes of context with one of these has to be among them.
+    """
+
+    def __init__(self, gram: np.ndarray, n: np.ndarray):
+        bit = np.arange(8)[:, None]
+        self.bits = gram >> 7 - bit & 1
+        node = (gram & -256 | (gram & 255 | 256) >> 8 - bit).ravel()
+        n, one, below = np.tile(n, 8).astype(float), (n * self.bits).ravel().astype(float), None
+        self.levels = []
+        for depth in range(DEPTH, UPPER, -1):
+            node, place = np.unique(node & _node_bits(depth), return_inverse=True)
+            n, one = np.bincount(place, n, len(node)), np.bincount(place, one, len(node))
+            if below is not None:
+                below = np.bincount(place, below, len(node))
+            below, stop, chance = _weighed(n, one, below)
+            self.levels.append((place, n, stop, chance))
+        self.top, place = np.unique(node & _node_bits(UPPER), return_inverse=True)
+        self.above = place
+        self.sums = [np.bincount(place, x, len(self.top)) for x in (n, one, below)]
+
+    def scores(self, found: np.ndarray, weight: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Log10 probability of each gram's last byte, from what shorter contexts say at ``top``."""
+        place = self.above
+        for below, n, stop, chance in reversed(self.levels):
+            found, weight, last = found[place], weight[place], last[place]
+            found, weight, last = found + weight * stop * chance, weight * (1 - stop), np.where(n > 0, chance, last)
+            place = below
+        one = np.clip(found + weight * last, 1e-12, 1 - 1e-12)[place].reshape(8, -1)
+        return np.log10(np.where(self.bits, one, 1 - one)).sum(0)
+
+
+def _node_bits(depth: int) -> int:
+    """The bits of a node that hold so many bytes of its context and the known bits."""
+    return (1 << (8 * depth + 8)) - 1
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by ``place``, cut only where it changes.
+
+    Rows whose place is a multiple of 512 come again with each later cut up to the next multiple.
+    """
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pa.concat_batches([rest, batch])
+        if len(rest):
+            place = rest["place"].to_numpy()
+            whole = int(np.searchsorted(place, place[-1]))  # the last group may go on
+            if whole:
+                yield rest.slice(0, whole)
+                first, end = np.searchsorted(place[:whole], [place[-1] & -512, place[-1] & -512 | 1])
+                rest = pa.concat_batches([rest.slice(first, end - first), rest.slice(whole)])
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _long_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What grams add to the nodes with ``UPPER`` bytes of context."""
+    for rows in _whole_groups(batches):
+        tree = Subtree(rows["gram"].to_numpy(), rows["n"].to_numpy())
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, (tree.top, *tree.sums))), ["node", "n", "one", "below"])
+
+
+def _score_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``gram`` and ``score``; a context's nodes come before the grams that end it."""
+    for rows in _whole_groups(batches):
+        is_node = rows["place"].to_numpy() % 512 == 0
+        nodes, grams_ = rows.filter(pa.array(is_node)), rows.filter(pa.array(~is_node))
+        if len(grams_):
+            tree = Subtree(grams_["gram"].to_numpy(), grams_["n"].to_numpy())
+            node = nodes["gram"].to_numpy()
+            order = np.argsort(node)
+            at = order[np.searchsorted(node, tree.top, sorter=order)]
+            score = tree.scores(*(nodes[c].to_numpy()[at] for c in ("found", "weight", "last")))
+            yield pa.RecordBatch.from_arrays([grams_["gram"], pa.array(score)], ["gram", "score"])
+
+
 def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds what a node's estimates are worth; ``below`` is that of longer contexts, if there are any."""
     for batch in batches:
-        n, one = (batch[c].to_numpy().astype(float) for c in ("n", "one"))
-        own = total = _log_estimate(n - one, one)
-        stop = np.ones(len(n))
-        if not batch["below"].null_count:
-            total = np.logaddexp(own, batch["below"].to_numpy()) - math.log(2)
-            stop = np.exp(own - math.log(2) - total)
+        found = _weighed(*(batch[c].to_numpy() for c in ("n", "one", "below")))
         yield pa.RecordBatch.from_arrays(
-            [*(batch[c] for c in ("node", "n", "one")), *map(pa.array, (total, stop, (one + 0.5) / (n + 1)))],
+            [batch["node"], batch["n"], batch["one"], *map(pa.array, found)],
             ["node", "n", "one", "total", "stop", "chance"])
 
 
-def _tree(counts: DataFrame) -> list[DataFrame]:
-    """The tree's nodes by depth, from ``gram`` and its count ``n``.
+def _short_contexts(nodes: DataFrame) -> DataFrame:
+    """``node``, ``found``, ``weight`` and ``last`` of every context of ``UPPER`` bytes.
 
-    A node is a context, and below it a one and the bits of the next byte that are known. ``chance``
-    is its own estimate that the next bit is a one, ``stop`` the weight of that against longer contexts.
+    These are the chance of a one by this context and shorter ones, the weight left to longer ones,
+    and the chance by the longest context met so far. ``nodes`` has what longer contexts add up to.
     """
-    bits = counts.selectExpr("gram", "n", "explode(sequence(0, 7)) AS bit").selectExpr(
-        "(gram & -256L) | shiftright((gram & 255L) | 256L, 8 - bit) AS node", "n",
-        "n * (shiftright(gram, 7 - bit) & 1L) AS one")
-    nodes, levels = bits.withColumn("total", F.lit(None).cast("double")), []
-    for depth in reversed(range(DEPTH + 1)):
+    levels = []
+    for depth in reversed(range(UPPER + 1)):
         if levels:
-            nodes = levels[0].withColumn("node", _above(depth))
-        nodes = nodes.groupBy("node").agg(
-            F.sum("n").alias("n"), F.sum("one").alias("one"), F.sum("total").alias("below"))
+            nodes = levels[0].select(_above(depth).alias("node"), "n", "one", F.col("total").alias("below"))
+        nodes = nodes.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("n", "one", "below")))
         levels.insert(0, written(nodes.mapInArrow(
-            _weigh, "node long, n long, one long, total double, stop double, chance double"), "contexts"))
-    return levels
+            _weigh, "node long, n double, one double, total double, stop double, chance double"), "contexts"))
+    found, weight, last = F.lit(0.0), F.lit(1.0), F.lit(0.5)
+    mixed = None
+    for depth, level in enumerate(levels):
+        if mixed is not None:
+            level = level.join(mixed.withColumnRenamed("node", "above"), _above(depth - 1) == F.col("above"))
+            found, weight, last = F.col("found"), F.col("weight"), F.col("last")
+        mixed = level.select(
+            "node", (found + weight * F.col("stop") * F.col("chance")).alias("found"),
+            (weight * (1 - F.col("stop"))).alias("weight"),
+            F.when(F.col("n") > 0, F.col("chance")).otherwise(last).alias("last"))
+    return mixed
 
 
 def _above(depth: int) -> Column:
     """The node with so many bytes of this one's context."""
-    return F.col("node").bitwiseAND(F.lit((1 << (8 * depth + 8)) - 1))
-
-
-def _byte_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``gram`` and ``score`` from the chances of a one at each node; rows come sorted by node."""
-
-    def scored(nodes: np.ndarray, one: np.ndarray) -> pa.RecordBatch:
-        one = np.clip(one, 1e-12, 1 - 1e-12)
-        known, total = nodes & 255, np.zeros(len(nodes))
-        for bit in range(1, 8):
-            at = np.flatnonzero(known >> bit == 1)
-            up = np.searchsorted(nodes, nodes[at] & -256 | known[at] >> 1)
-            total[at] = total[up] + np.log10(np.where(known[at] & 1, one[up], 1 - one[up]))
-        last = known >= 128
-        gram = nodes[last] & -256 | known[last] << 1 & 255
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate((gram, gram | 1))),
-             pa.array(np.concatenate([total[last] + np.log10(x[last]) for x in (1 - one, one)]))],
-            ["gram", "score"])
-
-    nodes, one = np.zeros(0, np.int64), np.zeros(0)
-    for batch in batches:
-        nodes = np.concatenate((nodes, batch["node"].to_numpy()))
-        one = np.concatenate((one, batch["chance"].to_numpy()))
-        if len(nodes):
-            whole = np.searchsorted(nodes, nodes[-1] & -256)  # the last context may go on
-            yield scored(nodes[:whole], one[:whole])
-            nodes, one = nodes[whole:], one[whole:]
-    yield scored(nodes, one)
+    return F.col("node").bitwiseAND(F.lit(_node_bits(depth)))
 
 
 def gram_scores(counts: DataFrame) -> DataFrame:
     """Adds ``score``, the log10 probability of a gram's last byte after the others.
 
     ``counts`` has each ``gram`` once, with its count ``n`` in the texts to learn from, or 0. Where a
-    context was never met there, the longest one that was speaks for it.
+    context was never met there, the longest one that was speaks for it. A task holds the grams of
+    one context of ``UPPER + 1`` bytes at a time: at most 2^24, and far fewer in any language.
     """
-    found, weight, last = F.lit(0.0), F.lit(1.0), F.lit(0.5)
-    mixed = None
-    for depth, level in enumerate(_tree(counts)):
-        if mixed is not None:
-            level = level.withColumn("above", _above(depth - 1)).join(mixed, "above")
-            found, weight, last = F.col("found"), F.col("weight"), F.col("last")
-        met = F.col("n") > 0
-        stop = F.when(met, F.col("stop")).otherwise(0.0)
-        mixed = level.select(
-            F.col("node").alias("above"), (found + weight * stop * F.col("chance")).alias("found"),
-            (weight * (1 - stop)).alias("weight"), F.when(met, F.col("chance")).otherwise(last).alias("last"))
-    chances = mixed.select(F.col("above").alias("node"),
-                           (F.col("found") + F.col("weight") * F.col("last")).alias("chance"))
-    scores = (chances.repartition(F.col("node").bitwiseAND(F.lit(-256))).sortWithinPartitions("node")
-              .mapInArrow(_byte_scores, "gram long, score double"))
+    context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * UPPER) - 1))
+    further = F.shiftright("gram", 8 * UPPER + 8).bitwiseAND(F.lit(255))
+    placed = counts.select((context * 512 + further + 1).alias("place"), "gram", "n")
+    nodes = (placed.repartition("place").sortWithinPartitions("place")
+             .mapInArrow(_long_contexts, "node long, n double, one double, below double"))
+    none = F.lit(None).cast("double")
+    upper = _short_contexts(nodes).select(
+        (F.shiftright("node", 8) * 512).alias("place"), F.col("node").alias("gram"), F.lit(0).cast("long").alias("n"),
+        "found", "weight", "last")
+    rows = upper.union(placed.select("*", none, none, none)).withColumn("context", F.shiftright("place", 9))
+    scores = (rows.repartition("context").sortWithinPartitions("place").drop("context")
+              .mapInArrow(_score_grams, "gram long, score double"))
     return counts.join(scores, "gram")
 
 
@@ -192,24 +261,23 @@ class Lookup:
 
     def __init__(self, keys: np.ndarray):
         self.keys, self.slots = keys, []
-        self.shift = np.uint64(62 - max(8, len(keys).bit_length()))
         left = np.arange(len(keys), dtype=np.int32)[::-1]
         while len(left):
-            slots = np.full(1 << (64 - int(self.shift)), -1, np.int32)
-            at = self._slot(keys[left], len(self.slots))
+            slots = np.full(1 << max(10, len(left).bit_length() + 1), -1, np.int32)
+            at = self._slot(keys[left], len(self.slots), len(slots))
             slots[at] = left  # of those with the same slot, the last one stays
             left = left[slots[at] != left]
             self.slots.append(slots)
 
-    def _slot(self, values: np.ndarray, step: int) -> np.ndarray:
+    def _slot(self, values: np.ndarray, step: int, size: int) -> np.ndarray:
         factor = mix(np.array([step + 1], np.uint64)) | np.uint64(1)
-        return values.view(np.uint64) * factor >> self.shift
+        return values.view(np.uint64) * factor >> np.uint64(65 - size.bit_length())
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
         """-1 for numbers that are no key."""
         found, left = np.full(len(values), -1, np.int32), np.arange(len(values))
         for step, slots in enumerate(self.slots):
-            place = slots[self._slot(values[left], step)]
+            place = slots[self._slot(values[left], step, len(slots))]
             hit = (place >= 0) & (self.keys[place] == values[left])
             found[left[hit]] = place[hit]
             left = left[~hit & (place >= 0)]  # an empty slot would have taken the key
@@ -256,6 +324,17 @@ def _sum_texts(common, common_grams):
     return run
 
 
+def _least_seen(scores: DataFrame) -> int:
+    """The lowest power of two that at most ``COMMON_GRAMS`` grams reach by their count."""
+    sizes = dict(scores.groupBy(F.length(F.bin("seen"))).count().collect())
+    total = 0
+    for bits in range(64, 0, -1):
+        total += sizes.get(bits, 0)
+        if total > COMMON_GRAMS:
+            return 1 << bits
+    return 1
+
+
 def score_texts(docs: DataFrame, train) -> DataFrame:
     """``doc_id``, ``train``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
@@ -277,9 +356,7 @@ def score_texts(docs: DataFrame, train) -> DataFrame:
     counts = docs.select("text", "train").mapInArrow(_count_grams, "gram long, n long, seen long")
     counts = written(counts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "grams")
     scores = written(gram_scores(counts).select("gram", "seen", "score"), "grams")
-    size = scores.agg(F.sum("seen")).first()[0] or 0
-    likely = scores.where(F.col("seen") >= F.lit(size * COMMON_GRAM_SHARE)).toPandas().sort_values(
-        "seen", ascending=False)
+    likely = scores.where(F.col("seen") >= _least_seen(scores)).toPandas().sort_values("seen", ascending=False)
     common_grams = spark.sparkContext.broadcast((likely["gram"].to_numpy(np.int64), likely["score"].to_numpy(float)))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sums = written(docs.mapInArrow(_sum_texts(common, common_grams), (
