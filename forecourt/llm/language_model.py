@@ -244,16 +244,29 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
+def _added_up(gram: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """Each gram once, in order, with the sums of its counts."""
+    order = np.argsort(gram, kind="stable")
+    gram = gram[order]
+    first = np.flatnonzero(np.diff(gram, prepend=gram[:1] - 1))
+    return [gram[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in counts)]
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each gram occurs in the rows to learn from, and in all."""
+    rows = lambda sums: pa.RecordBatch.from_arrays(list(map(pa.array, sums)), ["gram", "n", "seen"])
+    sums = [np.zeros(0, np.int64)] * 3
     for batch in batches:
         for part in small_parts(batch, most_bytes=8_000_000):
             text, gram = grams([_words(t) for t in part["text"]])
             train = part["train"].to_numpy(zero_copy_only=False)[text]
-            for learnt in (True, False):
-                found, seen = np.unique(gram[train == learnt], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found), pa.array(seen * learnt), pa.array(seen)], ["gram", "n", "seen"])
+            found, seen = np.unique(gram << 1 | train, return_counts=True)
+            del text, gram, train
+            sums = _added_up(*map(np.concatenate, zip(sums, (found >> 1, seen * (found & 1), seen))))
+            if len(sums[0]) > 3_000_000:
+                yield rows(sums)
+                sums = [np.zeros(0, np.int64)] * 3
+    yield rows(sums)
 
 
 class Lookup:
@@ -356,8 +369,9 @@ def score_texts(docs: DataFrame, train) -> DataFrame:
     counts = docs.select("text", "train").mapInArrow(_count_grams, "gram long, n long, seen long")
     counts = written(counts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "grams")
     scores = written(gram_scores(counts).select("gram", "seen", "score"), "grams")
-    likely = scores.where(F.col("seen") >= _least_seen(scores)).toPandas().sort_values("seen", ascending=False)
-    common_grams = spark.sparkContext.broadcast((likely["gram"].to_numpy(np.int64), likely["score"].to_numpy(float)))
+    likely = scores.where(F.col("seen") >= _least_seen(scores)).orderBy(F.desc("seen")).select("gram", "score").toArrow()
+    common_grams = spark.sparkContext.broadcast((likely["gram"].to_numpy(), likely["score"].to_numpy()))
+    del likely
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sums = written(docs.mapInArrow(_sum_texts(common, common_grams), (
         f"row_id long, doc_id {id_type}, train boolean, n_tokens long, word binary, gram long, known double, "
