@@ -12,7 +12,6 @@ alone, and is computed once for each. Tasks look frequent ones up by themselves.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,38 +21,63 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from forecourt.llm.simhash import LOWER
 from forecourt.llm.tables import table, written
-from forecourt.llm.words import mix, small_parts
+from forecourt.llm.words import Words, mix, small_parts
 
 #: Bytes of context. With the byte that follows they fit one 64-bit number.
 DEPTH = 6
 #: Contexts of up to so many bytes are rows of tables; longer ones are computed where they are needed.
 UPPER = 3
-#: Words of that share of all, and so many of the most frequent grams, are looked up in each task;
-#: the others are joined.
-COMMON_SHARE = 2.0 ** -17
-COMMON_GRAMS = 2 ** 21
-#: What comes before a text.
-_LEAD = bytes(DEPTH - 1) + b" "
+#: So many of the most frequent words and grams are looked up in each task; the others are joined.
+COMMON = 2 ** 22
+#: Keys of words start here, beyond those of all grams.
+WORD = 1 << 61
+#: A word's value, log10 of its count and 0.1, is above this if it was met in the texts to learn from.
+UNKNOWN = -0.5
+_LOWER = np.frombuffer(LOWER, np.uint8)
 
 
-def _words(text: pa.StringScalar) -> list[bytes]:
-    return [*(text.as_buffer().to_pybytes().translate(LOWER).split() if text.is_valid else ()), b""]
+def lower_words(texts: pa.Array) -> Words:
+    """The texts' words, with A to Z in lower case."""
+    words = Words(texts)
+    words.data = _LOWER[words.data]
+    return words
 
 
-def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+def grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """(text, gram) for every byte of the texts' words and their closing spaces.
 
-    A gram is one number: the byte in its lowest eight bits, above it the bytes before it.
+    A gram is one number: the byte in its lowest eight bits, above it the bytes before it. What
+    comes before a text are zeros and a space.
     """
-    lines = [_LEAD + b" ".join(words) + b" " for words in texts]
-    size = np.fromiter(map(len, lines), np.int64, len(lines))
-    data = np.frombuffer(b"".join(lines), np.uint8).astype(np.uint64)
+    texts, length = len(words.bounds) - 1, words.ends - words.starts
+    text = np.repeat(np.arange(texts), np.diff(words.bounds))
+    size = np.bincount(text, length + 1, texts).astype(np.int64) + DEPTH + 1
+    line, before = np.full(size.sum(), ord(" "), np.uint8), np.cumsum(length) - length
+    byte = np.arange(length.sum())
+    to = before + np.arange(len(length)) + text * (DEPTH + 1) + DEPTH
+    line[byte + np.repeat(to - before, length)] = words.data[byte + np.repeat(words.starts - before, length)]
+    lead = (np.cumsum(size) - size)[:, None] + np.arange(DEPTH)
+    line[lead[:, :-1]] = 0
+    data = line.astype(np.int64)
     gram = data.copy()
     for back in range(1, DEPTH + 1):
-        gram[back:] |= data[:-back] << np.uint64(8 * back)
+        gram[back:] |= data[:-back] << 8 * back
     own = np.ones(len(data), bool)
-    own[(np.cumsum(size) - size)[:, None] + np.arange(DEPTH)] = False
-    return np.repeat(np.arange(len(lines)), size - DEPTH), gram[own].view(np.int64)
+    own[lead] = False
+    return np.repeat(np.arange(texts), size - DEPTH), gram[own]
+
+
+def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(text, key) for every word, end and gram of the texts.
+
+    A gram is its own key. A word's is a hash of 61 bits, the end's is ``WORD``; both are beyond all grams.
+    """
+    words = lower_words(texts)
+    text, gram = grams(words)
+    every = np.arange(len(texts))
+    word = (words.hashes() >> np.uint64(3)).view(np.int64) | WORD
+    return (np.concatenate((np.repeat(every, np.diff(words.bounds)), every, text)),
+            np.concatenate((word, np.full(len(texts), WORD), gram)))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -224,44 +248,26 @@ def gram_scores(counts: DataFrame) -> DataFrame:
     return counts.join(scores, "gram")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs in the rows to learn from; 0 for words of other rows only."""
-    counts: Counter = Counter()
+def _added_up(key: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """Each key once, in order, with the sums of its counts."""
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=key[:1] - 1))
+    return [key[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in counts)]
 
-    def rows() -> pa.RecordBatch:
-        found = pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-            ["word", "n"])
-        counts.clear()
-        return found
 
-    for batch in batches:
-        for text, train in zip(batch["text"], batch["train"].to_pylist()):
-            words = _words(text)
-            counts.update(words if train else dict.fromkeys(words, 0))
-            if len(counts) > 500_000:
-                yield rows()
-    yield rows()
-
-
-def _added_up(gram: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
-    """Each gram once, in order, with the sums of its counts."""
-    order = np.argsort(gram, kind="stable")
-    gram = gram[order]
-    first = np.flatnonzero(np.diff(gram, prepend=gram[:1] - 1))
-    return [gram[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in counts)]
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each gram occurs in the rows to learn from, and in all."""
-    rows = lambda sums: pa.RecordBatch.from_arrays(list(map(pa.array, sums)), ["gram", "n", "seen"])
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each key occurs in the rows to learn from, and in all."""
+    rows = lambda sums: pa.RecordBatch.from_arrays(list(map(pa.array, sums)), ["key", "n", "seen"])
     sums = [np.zeros(0, np.int64)] * 3
     for batch in batches:
-        for part in small_parts(batch, most_bytes=8_000_000):
-            text, gram = grams([_words(t) for t in part["text"]])
-            train = part["train"].to_numpy(zero_copy_only=False)[text]
-            found, seen = np.unique(gram << 1 | train, return_counts=True)
-            del text, gram, train
+        for part in small_parts(batch, most_bytes=6_000_000):
+            text, key = _keys(part["text"])
+            key <<= 1
+            key |= part["train"].to_numpy(zero_copy_only=False)[text]
+            del text
+            found, seen = np.unique(key, return_counts=True)
+            del key
             sums = _added_up(*map(np.concatenate, zip(sums, (found >> 1, seen * (found & 1), seen))))
             if len(sums[0]) > 3_000_000:
                 yield rows(sums)
@@ -297,53 +303,44 @@ class Lookup:
         return found
 
 
-def _sum_texts(common, common_grams):
-    """A row for each text with the sums over what is common, then one for each other word and gram."""
-    names = ["row_id", "doc_id", "train", "n_tokens", "word", "gram", "known", "base", "model"]
+def _sum_texts(common):
+    """A row for each text with the sums over what is common, then one for each other key in it."""
+    names = ["row_id", "doc_id", "train", "n_tokens", "key", "known", "base", "model"]
     lookups = []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values = common.value
-        keys, scores = common_grams.value
+        keys, values = common.value
         if not lookups:
             lookups.append(Lookup(keys))
         row_id = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in small_parts(batch):
-                words = [_words(t) for t in part["text"]]
-                lengths = np.fromiter(map(len, words), np.int64, len(words))
-                flat = [w for ws in words for w in ws]
-                place = np.fromiter((known.get(w, -1) for w in flat), np.int64, len(flat))
-                text = np.repeat(np.arange(len(part)), lengths)
-                sums = [np.bincount(text[place >= 0], v[place[place >= 0]], len(part)) for v in values]
-                gram_text, gram = grams(words)
-                at = lookups[0](gram)
-                sums.append(np.bincount(gram_text[at >= 0], scores[at[at >= 0]], len(part)))
+                text, key = _keys(part["text"])
+                place, word = lookups[0](key), key >= WORD
                 ids = row_id + np.arange(len(part))
                 row_id += len(part)
+                met = place >= 0
+                value = values[place[met]] if len(values) else np.zeros(0)
+                at, of_word = text[met], word[met]
+                known, base, model = (np.bincount(at, x, len(part)) for x in (
+                    of_word & (value > UNKNOWN), value * of_word, value * ~of_word))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), part["doc_id"], part["train"], pa.array(np.bincount(text[word], minlength=len(part))),
+                     pa.nulls(len(part), pa.int64()), *map(pa.array, (known, base, model))], names)
+                none = lambda kind: pa.nulls(len(text) - len(at), kind)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), part["doc_id"], part["train"], pa.array(lengths),
-                     pa.nulls(len(part), pa.binary()), pa.nulls(len(part), pa.int64()),
-                     *(pa.array(x.astype(float)) for x in sums)], names)
-                rare, rare_gram = np.flatnonzero(place < 0), at < 0
-                for rows, word, other in (
-                        (text[rare], pa.array([flat[i] for i in rare], pa.binary()), None),
-                        (gram_text[rare_gram], None, pa.array(gram[rare_gram]))):
-                    none = lambda kind: pa.nulls(len(rows), kind)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[rows]), none(part["doc_id"].type), none(pa.bool_()), none(pa.int64()),
-                         none(pa.binary()) if word is None else word, none(pa.int64()) if other is None else other,
-                         *[none(pa.float64())] * 3], names)
+                    [pa.array(ids[text[~met]]), none(part["doc_id"].type), none(pa.bool_()), none(pa.int64()),
+                     pa.array(key[~met]), *[none(pa.float64())] * 3], names)
     return run
 
 
-def _least_seen(scores: DataFrame) -> int:
-    """The lowest power of two that at most ``COMMON_GRAMS`` grams reach by their count."""
-    sizes = dict(scores.groupBy(F.length(F.bin("seen"))).count().collect())
+def _least_seen(values: DataFrame) -> int:
+    """The lowest power of two that at most ``COMMON`` keys reach by their count."""
+    sizes = dict(values.groupBy(F.length(F.bin("seen"))).count().collect())
     total = 0
     for bits in range(64, 0, -1):
         total += sizes.get(bits, 0)
-        if total > COMMON_GRAMS:
+        if total > COMMON:
             return 1 << bits
     return 1
 
@@ -354,38 +351,32 @@ def score_texts(docs: DataFrame, train) -> DataFrame:
     The model and the baseline learn from the rows for which the column ``train`` holds, and score
     all rows. Scores are log10 probabilities of the whole text: its words in lower case (A to Z)
     and its end, which counts as a token. ``base_score`` is that of single words by their smoothed
-    frequency. A null text is empty. Repeated rows are each scored, and learnt from. Without any
-    training row every bit has an even chance.
+    frequency; words are told apart by 61 bits of hash. A null text is empty. Repeated rows are each
+    scored, and learnt from. Without any training row every bit has an even chance.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
-    counted = docs.select("text", "train").mapInArrow(_count_words, "word binary, n long")
-    words = written(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    counts = docs.select("text", "train").mapInArrow(_count, "key long, n long, seen long")
+    counts = written(counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "counts")
+    words = counts.where(F.col("key") >= WORD)
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    likely = words.where(F.col("n") >= F.lit(max(1, tokens * COMMON_SHARE))).toPandas()
-    n = likely["n"].to_numpy(float)
-    common = spark.sparkContext.broadcast((
-        {bytes(w): i for i, w in enumerate(likely["word"])}, [np.ones(len(n)), np.log10(n + 0.1)]))
-    counts = docs.select("text", "train").mapInArrow(_count_grams, "gram long, n long, seen long")
-    counts = written(counts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "grams")
-    scores = written(gram_scores(counts).select("gram", "seen", "score"), "grams")
-    likely = scores.where(F.col("seen") >= _least_seen(scores)).orderBy(F.desc("seen")).select("gram", "score").toArrow()
-    common_grams = spark.sparkContext.broadcast((likely["gram"].to_numpy(), likely["score"].to_numpy()))
+    scores = gram_scores(counts.where(F.col("key") < WORD).withColumnRenamed("key", "gram"))
+    values = written(scores.select(F.col("gram").alias("key"), "seen", F.col("score").alias("value")).union(
+        words.select("key", "seen", F.log10(F.col("n") + 0.1))), "values")
+    likely = values.where(F.col("seen") >= _least_seen(values)).orderBy(F.desc("seen")).select("key", "value").toArrow()
+    common = spark.sparkContext.broadcast((likely["key"].to_numpy(), likely["value"].to_numpy()))
     del likely
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sums = written(docs.mapInArrow(_sum_texts(common, common_grams), (
-        f"row_id long, doc_id {id_type}, train boolean, n_tokens long, word binary, gram long, known double, "
-        "base double, model double")), "scores")
-    rare = sums.where("word IS NOT NULL").groupBy("row_id", "word").agg(F.count("*").alias("times"))
-    rare = rare.join(words, "word").groupBy("row_id").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10(F.col("n") + 0.1)).alias("rare_base"))
-    rare_grams = sums.where("gram IS NOT NULL").select("row_id", "gram").join(scores, "gram").groupBy(
-        "row_id").agg(F.sum("score").alias("rare_model"))
+    sums = written(docs.mapInArrow(_sum_texts(common), (
+        f"row_id long, doc_id {id_type}, train boolean, n_tokens long, key long, known double, base double, "
+        "model double")), "scores")
+    word, value = F.col("key") >= WORD, F.col("value")
+    rare = sums.where("key IS NOT NULL").select("row_id", "key").join(values, "key").groupBy("row_id").agg(
+        F.count_if(word & (value > UNKNOWN)).alias("rare_known"), F.sum(F.when(word, value)).alias("rare_base"),
+        F.sum(F.when(~word, value)).alias("rare_model"))
     part = lambda name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))
     smoothed = math.log10(tokens + 0.1 * (distinct + 1))
-    texts = sums.where("word IS NULL AND gram IS NULL").drop("word", "gram")
-    return texts.join(rare, "row_id", "left").join(rare_grams, "row_id", "left").select(
+    return sums.where("key IS NULL").join(rare, "row_id", "left").select(
         "doc_id", "train", "n_tokens", part("known").cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (part("base") - F.col("n_tokens") * smoothed).alias("base_score"), part("model").alias("score"))
