@@ -261,7 +261,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = lambda sums: pa.RecordBatch.from_arrays(list(map(pa.array, sums)), ["key", "n", "seen"])
     sums = [np.zeros(0, np.int64)] * 3
     for batch in batches:
-        for part in small_parts(batch, most_bytes=6_000_000):
+        for part in small_parts(batch, most_bytes=2_500_000):
             text, key = _keys(part["text"])
             key <<= 1
             key |= part["train"].to_numpy(zero_copy_only=False)[text]
@@ -269,7 +269,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, seen = np.unique(key, return_counts=True)
             del key
             sums = _added_up(*map(np.concatenate, zip(sums, (found >> 1, seen * (found & 1), seen))))
-            if len(sums[0]) > 3_000_000:
+            if len(sums[0]) > 2_000_000:
                 yield rows(sums)
                 sums = [np.zeros(0, np.int64)] * 3
     yield rows(sums)
