@@ -258,21 +258,26 @@ def _added_up(key: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each key occurs in the rows to learn from, and in all."""
-    rows = lambda sums: pa.RecordBatch.from_arrays(list(map(pa.array, sums)), ["key", "n", "seen"])
-    sums = [np.zeros(0, np.int64)] * 3
+
+    def rows(sums: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        whole = pa.RecordBatch.from_arrays(list(map(pa.array, sums)), ["key", "n", "seen"])
+        return (whole.slice(at, 50_000) for at in range(0, len(whole), 50_000))
+
+    held, size = [[np.zeros(0, np.int64)] * 3], 0
     for batch in batches:
-        for part in small_parts(batch, most_bytes=2_500_000):
+        for part in small_parts(batch, most_bytes=1_000_000):
             text, key = _keys(part["text"])
-            key <<= 1
-            key |= part["train"].to_numpy(zero_copy_only=False)[text]
-            del text
+            key = key << 1 | part["train"].to_numpy(zero_copy_only=False)[text]
             found, seen = np.unique(key, return_counts=True)
-            del key
-            sums = _added_up(*map(np.concatenate, zip(sums, (found >> 1, seen * (found & 1), seen))))
-            if len(sums[0]) > 2_000_000:
-                yield rows(sums)
-                sums = [np.zeros(0, np.int64)] * 3
-    yield rows(sums)
+            held.append([found >> 1, seen * (found & 1), seen])
+            size += len(found)
+            if size > 2_500_000:
+                held = [_added_up(*map(np.concatenate, zip(*held)))]
+                size = len(held[0][0])
+                if size > 1_500_000:
+                    yield from rows(held.pop())
+                    held, size = [[np.zeros(0, np.int64)] * 3], 0
+    yield from rows(_added_up(*map(np.concatenate, zip(*held))))
 
 
 class Lookup:
@@ -314,7 +319,7 @@ def _sum_texts(common):
             lookups.append(Lookup(keys))
         row_id = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for part in small_parts(batch):
+            for part in small_parts(batch, most_bytes=1_000_000):
                 text, key = _keys(part["text"])
                 place, word = lookups[0](key), key >= WORD
                 ids = row_id + np.arange(len(part))
