@@ -28,7 +28,7 @@ DEPTH = 6
 #: Contexts of up to so many bytes are rows of tables; longer ones are computed where they are needed.
 UPPER = 3
 #: So many of the most frequent words and grams are looked up in each task; the others are joined.
-COMMON = 2 ** 22
+COMMON = 2 ** 21
 #: Keys of words start here, beyond those of all grams.
 WORD = 1 << 61
 #: A word's value, log10 of its count and 0.1, is above this if it was met in the texts to learn from.
@@ -375,6 +375,7 @@ def score_texts(docs: DataFrame, train) -> DataFrame:
     sums = written(docs.mapInArrow(_sum_texts(common), (
         f"row_id long, doc_id {id_type}, train boolean, n_tokens long, key long, known double, base double, "
         "model double")), "scores")
+    common.destroy()  # the sums are written, so no task needs it again
     word, value = F.col("key") >= WORD, F.col("value")
     rare = sums.where("key IS NOT NULL").select("row_id", "key").join(values, "key").groupBy("row_id").agg(
         F.count_if(word & (value > UNKNOWN)).alias("rare_known"), F.sum(F.when(word, value)).alias("rare_base"),
