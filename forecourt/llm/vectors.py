@@ -83,16 +83,17 @@ def _encode(words: int):
                     order = np.lexsort((found, row))
                     ends = np.searchsorted(row[order], np.arange(len(part) + 1)).astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [part["vec_id"], part["label"], pa.array([v.tobytes() for v in unit]),
+                        [part["vec_id"], part["label"], part["copies"], pa.array([v.tobytes() for v in unit]),
                          pa.ListArray.from_arrays(pa.array(ends), pa.array(found[order]))],
-                        ["vec_id", "label", "unit", "filters"])
+                        ["vec_id", "label", "copies", "unit", "filters"])
     return run
 
 
 def _compare(least: float):
     """Links and groups among the vectors of one filter, label and pair of slices.
 
-    A pair that has several filters in common counts at the first of them.
+    A pair that has several filters in common counts at the first of them, and a vector counts as
+    often as it has copies.
     """
 
     def links(rows: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -101,7 +102,7 @@ def _compare(least: float):
         slices = rows["slice"].to_numpy()
         crossed = slices.min() != slices.max() or rows["low"][0].as_py() != rows["high"][0].as_py()
         sizes = np.fromiter(map(len, units), np.int64, len(units))
-        count, forest = np.zeros(len(units), np.int64), Forest(len(units))
+        copies, count, forest = rows["copies"].to_numpy().astype(float), np.zeros(len(units)), Forest(len(units))
         for size in np.unique(sizes):
             at = np.flatnonzero(sizes == size)
             vectors = np.stack([units[i] for i in at])
@@ -122,11 +123,11 @@ def _compare(least: float):
                 has = np.zeros((len(touched), len(names)), np.float32)
                 has[row[earlier], column] = 1
                 near[np.ix_(touched, touched)] &= has @ has.T == 0
-            count[at] += near.sum(0) + near.sum(1)
+            count[at] += copies[at] @ near + near @ copies[at]
         ids = rows["vec_id"]
         use = np.flatnonzero((count > 0) | (forest.root != np.arange(len(units))))
         return pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(use)), pa.array(count[use]), ids.take(pa.array(forest.root[use]))],
+            [ids.take(pa.array(use)), pa.array(count[use].astype(np.int64)), ids.take(pa.array(forest.root[use]))],
             ["vec_id", "n_links", "peer"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +156,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     Vectors (``embedding``) link if their ``label`` is the same and their cosine, in double
     precision, is at least ``least``. Those that are null, zero or hold a null or non-finite
     component, and those without a label or id, link with nothing. Vectors of different length
-    never link. Of rows that repeat a ``vec_id`` one counts.
+    never link. Of rows that repeat a ``vec_id`` one counts. Equal vectors with one label always
+    link; they are compared with others once, however many there are.
     """
     vectors = vectors.select("vec_id", "embedding", "label").dropDuplicates(["vec_id"])
     use = (usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
@@ -163,10 +165,12 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     valid = written(vectors.where(use).select(
         "vec_id", F.col("label").cast("long").alias("label"), F.col("embedding").alias("vector")),
         "vectors")
-    words = max(16, int(np.ceil(np.sqrt(valid.count() * PASSED / HELD))))
+    distinct = written(valid.groupBy("label", "vector").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
+    words = max(16, int(np.ceil(np.sqrt(distinct.count() * PASSED / HELD))))
     id_type = valid.schema["vec_id"].dataType.simpleString()
-    coded = written(valid.mapInArrow(_encode(words), f"vec_id {id_type}, label long, unit binary, "
-                                     "filters array<long>"), "vectors")
+    coded = written(distinct.mapInArrow(_encode(words), f"vec_id {id_type}, label long, copies long, "
+                                        "unit binary, filters array<long>"), "vectors")
     members = coded.select("*", F.explode("filters").alias("filter"))
     large = (coded.select("label", F.explode("filters").alias("filter")).groupBy("label", "filter")
              .count().where(F.col("count") > SLICE))
@@ -177,16 +181,20 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
              .withColumn("low", F.least("slice", "other"))
              .withColumn("high", F.greatest("slice", "other")))
     keys = ["label", "filter", "low", "high"]
-    found = written(dealt.select("vec_id", "unit", "filters", "slice", *keys)
+    found = written(dealt.select("vec_id", "copies", "unit", "filters", "slice", *keys)
                     .repartition(*keys).sortWithinPartitions(*keys)
                     .mapInArrow(_compare(least), f"vec_id {id_type}, n_links long, peer {id_type}"),
                     "vectors")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("peer").alias("b")))
-    return (vectors.select("vec_id").join(counts, "vec_id", "left")
-            .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    named = (distinct.join(counts, "vec_id", "left")
+             .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+             .select("label", "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                     F.coalesce("component", "vec_id").alias("component_id")))
+    linked = valid.join(named, ["label", "vector"]).select("vec_id", "n_links", "component_id")
+    return (vectors.select("vec_id").join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"))
+                    F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
