@@ -130,7 +130,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     value = F.col("fingerprint")
-    variants = distinct.repartition(parts, "fingerprint").select(value, F.explode(F.array(*[
+    variants = distinct.repartition(parts, F.xxhash64("fingerprint")).select(value, F.explode(F.array(*[
         value.bitwiseAND(F.lit(_signed(keep))).bitwiseXOR(F.lit(_signed(flip)))
         for keep, flip in _variants(max_bits)])).alias("variant"))
     links = (variants.repartition("variant").sortWithinPartitions("variant")
