@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.spread import left_join_optional
+from forecourt.session import stored
 from forecourt.tables import (
     FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, STORED_TABLES, TEXT_LIMITS, read_table, resolve_as_of)
 
@@ -208,16 +210,16 @@ def quality_report(t: Tables, as_of: _dt.date) -> DataFrame:
 def car_sales_violations(t: Tables, as_of: _dt.date) -> DataFrame:
     """Distinct car rows with ``reasons``: every rule the row breaks (empty when clean).
 
-    Rules that compare rows with other tables are resolved on small sets
-    first: the ids held by more than one distinct row, and per reference the
-    orphan values (distinct references without a parent).  The car rows then
-    meet only those sets, which adaptive execution broadcasts when they are
-    small, so the fact table is shuffled for de-duplication and the id count
-    alone, not once per reference.
+    Rules that compare rows with others are resolved on small sets first, each
+    written once: the ids held by more than one distinct row, and the references
+    without a parent.  The car rows then meet only those sets, which Spark
+    broadcasts when they are small.  Otherwise rows without a reference, such as
+    unsold cars, are dealt out over all tasks.
     """
     cars = t["car_sales"].distinct()
-    shared_ids = (cars.groupBy("car_sale_id").agg(F.count(F.lit(1)).alias("_n"))
-                  .filter(F.col("_n") > 1).select("car_sale_id", F.lit(True).alias("_dup_id")))
+    shared_ids = stored(cars.groupBy("car_sale_id").agg(F.count(F.lit(1)).alias("_n"))
+                        .filter(F.col("_n") > 1).select("car_sale_id", F.lit(True).alias("_dup_id")), "shared-ids")
+    orphans = stored(check_foreign_keys(t).select("relation", "value"), "orphans")
     out = cars.join(shared_ids, "car_sale_id", "left")
     flags: list[Column] = [F.when(F.col("_dup_id").isNotNull() | F.col("car_sale_id").isNull(),
                                   F.lit("shared_or_missing_id"))]
@@ -226,10 +228,9 @@ def car_sales_violations(t: Tables, as_of: _dt.date) -> DataFrame:
     for child, col, parent, key in FOREIGN_KEYS:
         if child != "car_sales":
             continue
-        refs = t["car_sales"].select(col).filter(F.col(col).isNotNull()).distinct()
-        keys = t[parent].select(F.col(key).alias(col)).filter(F.col(col).isNotNull()).distinct()
-        orphans = refs.join(keys, col, "left_anti").withColumn(f"_orphan_{col}", F.lit(True))
-        out = out.join(orphans, col, "left")
+        missing = (orphans.filter(F.col("relation") == f"{child}.{col}")
+                   .select(F.col("value").alias(col), F.lit(True).alias(f"_orphan_{col}")))
+        out = left_join_optional(out, missing, col, "car_sale_id")
         flags.append(F.when(F.col(f"_orphan_{col}").isNotNull(), F.lit(f"orphan_{col}")))
     flags.append(F.when(_year_outside(as_of), F.lit("built_year_out_of_range")))
     for col, n in TEXT_LIMITS["car_sales"].items():
@@ -240,7 +241,7 @@ def car_sales_violations(t: Tables, as_of: _dt.date) -> DataFrame:
 
 def clean_car_sales(t: Tables, as_of: _dt.date) -> tuple[DataFrame, DataFrame]:
     """``(clean rows, quarantine with reasons)`` of the distinct car rows."""
-    v = car_sales_violations(t, as_of)
+    v = stored(car_sales_violations(t, as_of), "checked-cars")
     clean = v.filter(F.size("reasons") == 0).drop("reasons")
     quarantine = v.filter(F.size("reasons") > 0)
     return clean, quarantine
