@@ -7,7 +7,7 @@ to a review table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.parsing import parse_day_first_date
@@ -25,6 +25,14 @@ def _people(table: DataFrame, key: str, name: str, found: str) -> DataFrame:
             .filter(F.col(found) == F.col("_last")).drop("_last"))
 
 
+def _with_person(lines: DataFrame, people: DataFrame, column: str) -> DataFrame:
+    """``lines`` with the key of the person that ``column`` names, a single space being nobody."""
+    named = (lines.withColumn("_name", F.when(F.col(column) != " ", F.col(column)))
+             .withColumn("_nobody", F.when(F.col(column) == " ", F.col(column))).drop(column))
+    return (left_join_optional(named, people, "_name", "car_sale_id")
+            .withColumn(column, F.coalesce("_name", "_nobody")).drop("_name", "_nobody"))
+
+
 def resolve_listing(lines: DataFrame, makes: DataFrame, models: DataFrame, buyers: DataFrame,
                     salespeople: DataFrame) -> DataFrame:
     """One typed car per line, with the printed names and ``unresolved`` beside it.
@@ -33,24 +41,25 @@ def resolve_listing(lines: DataFrame, makes: DataFrame, models: DataFrame, buyer
     that a sale has no buyer or salesperson.  Repeated lines stay repeated.  Text
     that is no number or date where one belongs gives NULL.
     """
-    named = (lines.withColumn("_make", F.lower("make")).withColumn("_model", F.lower("model"))
-             .withColumn("_buyer", F.when(F.col("buyer") != " ", F.col("buyer")))
-             .withColumn("_seller", F.when(F.col("salesperson") != " ", F.col("salesperson"))))
-    found = (named
+    # Typed first, each name once and codes last: a join by people's names moves every line.
+    def read(name: str) -> Column:
+        if name == "sale_date":
+            return parse_day_first_date(name)
+        return F.col(name).try_cast(SCHEMAS["car_sales"][name].dataType)
+
+    values = [read(c).alias(c) for c in SCHEMAS["car_sales"].fieldNames() if c in lines.columns]
+    found = lines.select(*values, "make", "model", "buyer", "salesperson")
+    found = _with_person(found, _people(buyers, "customer_id", "_name", "buyer_id"), "buyer")
+    found = _with_person(found, _people(salespeople, "username", "_name", "salesperson_id"), "salesperson")
+    found = (found.withColumn("_make", F.lower("make")).withColumn("_model", F.lower("model"))
              .join(case_insensitive_lookup(makes, "make_name", "make_code", "_make", "make_code"),
                    "_make", "left")
              .join(case_insensitive_lookup(models, "model_name", "model_code", "_model", "model_code"),
                    "_model", "left"))
-    found = left_join_optional(found, _people(buyers, "customer_id", "_buyer", "buyer_id"),
-                               "_buyer", "car_sale_id")
-    found = left_join_optional(found, _people(salespeople, "username", "_seller", "salesperson_id"),
-                               "_seller", "car_sale_id")
     unresolved = (F.col("make_code").isNull() | F.col("model_code").isNull()
-                  | (F.col("_buyer").isNotNull() & F.col("buyer_id").isNull())
-                  | (F.col("_seller").isNotNull() & F.col("salesperson_id").isNull()))
-    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in SCHEMAS["car_sales"]}
-    typed["sale_date"] = parse_day_first_date("sale_date")
-    return found.select(*[c.alias(n) for n, c in typed.items()],
+                  | (F.coalesce("buyer", F.lit(" ")) != " ") & F.col("buyer_id").isNull()
+                  | (F.coalesce("salesperson", F.lit(" ")) != " ") & F.col("salesperson_id").isNull())
+    return found.select(*SCHEMAS["car_sales"].fieldNames(),
                         "make", "model", "buyer", "salesperson", unresolved.alias("unresolved"))
 
 
