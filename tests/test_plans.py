@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from forecourt.plans import logins, quality, reports, search
-from forecourt.tables import read_table
+from forecourt.tables import SCHEMAS, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas")
 
@@ -87,3 +87,23 @@ def test_missing_parties_do_not_share_a_shuffle_key(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "hashpartitioning(_join_key" in plan
     assert "hashpartitioning(buyer_id" not in plan and "hashpartitioning(salesperson_id" not in plan
+
+
+def test_listing_writes_dates_out_after_the_sort(spark):
+    # made-up cars: one without a make name, one sold without a date or price, and one twice
+    day = dt.date(2025, 5, 1)
+    rows = {
+        "car_sales": [(1, "A", "m", 2020, 5, None, True, "b1", None, None),
+                      (2, "A", "m", 2020, 5, None, True, None, "s1", day),
+                      (3, "B", "m", 2020, 5, None, False, None, None, None),
+                      (4, "A", "m", 2020, 5, None, False, None, None, None),
+                      (2, "A", "m", 2020, 5, None, True, None, "s1", day),
+                      (5, None, "m", 2020, 5, None, False, None, None, None)],
+        "car_makes": [("A", "Alder"), ("B", None)], "car_models": [("m", "Arc", "A")],
+        "buyers": [("b1", "Noor", None, None)], "salespeople": [("s1", "pw", "Rae", "Kim")]}
+    listing = reports.car_listing(*[spark.createDataFrame(r, SCHEMAS[name]) for name, r in rows.items()])
+    after_sort, before_sort = _plan(listing).split("rangepartitioning")  # a plan is printed last step first
+    assert [(r.car_sale_id, r.make, r.price, r.sale_date, r.buyer, r.salesperson) for r in listing.collect()] == [
+        (4, "Alder", None, "", " ", " "), (3, None, None, "", " ", " "),
+        (2, "Alder", None, "01-05-2025", " ", "Rae Kim"), (1, "Alder", None, "", "Noor ", " ")]
+    assert "date_format" in after_sort and "date_format" not in before_sort
